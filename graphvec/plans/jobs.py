@@ -526,7 +526,7 @@ LOOKUP_VECTORS_SQL = """
 WITH r AS (SELECT DISTINCT ON (level, vertex) level, vertex, vector FROM region_vectors)
 SELECT r.level, r.vertex,
        CASE WHEN r.vector IS NOT NULL AND len(r.vector) = s.dim AND NOT list_bool_or([isnan(x) OR x IS NULL for x in r.vector])
-            THEN r.vector ELSE list_transform(range(s.dim), x -> 0.0::DOUBLE) END AS vector
+            THEN r.vector ELSE list_transform(range(s.dim), lambda x: 0.0::DOUBLE) END AS vector
 FROM r JOIN level_specs s ON s.level = r.level WHERE NOT s.is_zero
 """
 
@@ -540,7 +540,7 @@ def lookup_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ZERO_VECTORS_SQL = """
-SELECT DISTINCT r.level, r.vertex, list_transform(range(s.dim), x -> 0.0::DOUBLE) AS vector
+SELECT DISTINCT r.level, r.vertex, list_transform(range(s.dim), lambda x: 0.0::DOUBLE) AS vector
 FROM region_vectors r JOIN level_specs s ON s.level = r.level WHERE s.is_zero
 """
 
@@ -559,16 +559,16 @@ def zero_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
 PAD_VECTORS_SQL = """
 WITH r AS (SELECT DISTINCT ON (level, vertex) level, vertex, vector FROM region_vectors),
 s AS (SELECT level, dim, is_zero,
-             COALESCE(SUM(dim) OVER (ORDER BY level ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS lft,
-             COALESCE(SUM(dim) OVER (ORDER BY level ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 0) AS rgt
+             CAST(COALESCE(SUM(dim) OVER (ORDER BY level ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS lft,
+             CAST(COALESCE(SUM(dim) OVER (ORDER BY level ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 0) AS BIGINT) AS rgt
       FROM level_specs),
 b AS (SELECT r.level, r.vertex, s.lft, s.rgt,
              CASE WHEN NOT s.is_zero AND r.vector IS NOT NULL AND len(r.vector) = s.dim
                        AND NOT list_bool_or([isnan(x) OR x IS NULL for x in r.vector])
-                  THEN r.vector ELSE list_transform(range(s.dim), x -> 0.0::DOUBLE) END AS v
+                  THEN r.vector ELSE list_transform(range(s.dim), lambda x: 0.0::DOUBLE) END AS v
       FROM r JOIN s ON s.level = r.level)
 SELECT level, vertex,
-       list_concat(list_transform(range(lft), x -> 0.0::DOUBLE), v, list_transform(range(rgt), x -> 0.0::DOUBLE)) AS vector
+       list_concat(list_transform(range(lft), lambda x: 0.0::DOUBLE), v, list_transform(range(rgt), lambda x: 0.0::DOUBLE)) AS vector
 FROM b
 """
 
@@ -617,7 +617,7 @@ b AS (SELECT r.level, r.vertex,
 v AS (SELECT vertex_id AS vertex FROM graph_vertices UNION SELECT vertex FROM r),
 grid AS (SELECT v.vertex, s.level, s.dim FROM v CROSS JOIN s)
 SELECT grid.vertex,
-       flatten(list(COALESCE(b.v, list_transform(range(grid.dim), x -> 0.0::DOUBLE)) ORDER BY grid.level)) AS vector
+       flatten(list(COALESCE(b.v, list_transform(range(grid.dim), lambda x: 0.0::DOUBLE)) ORDER BY grid.level)) AS vector
 FROM grid LEFT JOIN b ON b.vertex = grid.vertex AND b.level = grid.level
 GROUP BY grid.vertex
 """
