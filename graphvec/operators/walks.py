@@ -161,14 +161,14 @@ def step_walkers(
         acc = uniform(seed, "accept", "level", "start", "walk_no", F.lit(step), "attempt") * F.lit(w_max) < w
         chosen = (
             prop.where(acc)
-            .groupBy("level", "region", "start", "walk_no", "prev", "cur")
+            .groupBy(*WALKER_KEY)
             .agg(F.min_by(F.struct("next", "deg_dst"), F.col("attempt")).alias("c"))
-            .select("level", "region", "start", "walk_no", "prev", "cur", "c.next", "c.deg_dst")
+            .select(*WALKER_KEY, "c.next", "c.deg_dst")
         )
-        chosen = scratch.write(_advance(chosen), f"step{step}-try{_round}")
-        moved.append(chosen)
-        pending = pending.join(chosen.select(*WALKER_KEY), WALKER_KEY, "left_anti")
-        pending = scratch.write(pending, f"step{step}-left{_round}")
+        # One table per round: walkers with their accepted move, or none yet.
+        result = scratch.write(pending.join(chosen, WALKER_KEY, "left"), f"step{step}-round{_round}")
+        moved.append(_advance(result.where(F.col("next").isNotNull())))
+        pending = result.where(F.col("next").isNull()).drop("next", "deg_dst")
         if pending.limit(1).count() == 0:
             break
         base += k

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,7 +68,8 @@ def run_params(row) -> EmbedParams:
     )
 
 
-def rmat_embed_run(runs: DataFrame, scratch: Scratch | None = None, previews: dict | None = None) -> DataFrame:
+def rmat_embed_run(runs: DataFrame, scratch: Scratch | None = None, previews: dict | None = None,
+                   parallel_runs: int = 4) -> DataFrame:
     """Per valid run: an R-MAT graph, its hierarchical embedding, a preview, and the table if named.
 
     The run table holds submitted parameter sets (a handful of rows), so it
@@ -77,17 +80,21 @@ def rmat_embed_run(runs: DataFrame, scratch: Scratch | None = None, previews: di
     scratch = scratch or Scratch(spark, "rmat-runs")
     checked = validate_run_params(runs).where("valid").select("run_id")
     rows = runs.join(checked, "run_id", "left_semi").orderBy("run_id").collect()
-    outs = []
-    for row in rows:
+
+    def one(row):
         params = run_params(row)
-        edges = rmat_edges(spark, row["num_vertices"], row["num_edges"], row["seed"])
-        edges = scratch.write(edges, f"rmat-{row['run_id']}")
-        emb = scratch.write(embed_graph(graph_from_edges(edges), params, scratch), f"emb-{row['run_id']}")
+        sc = scratch.child(f"run-{row['run_id']}")
+        edges = sc.write(rmat_edges(spark, row["num_vertices"], row["num_edges"], row["seed"]), "rmat")
+        emb = sc.write(embed_graph(graph_from_edges(edges), params, sc), "embedding")
         table = row["output_table"].strip() if row["output_table"] is not None else None
         emb = save_embeddings(emb, table)
         if previews is not None:
             previews[row["run_id"]] = preview(emb)
-        outs.append(emb.select(F.lit(row["run_id"]).cast("long").alias("run_id"), "vertex", "vector"))
+        return emb.select(F.lit(row["run_id"]).cast("long").alias("run_id"), "vertex", "vector")
+
+    # Runs are independent jobs; a few at a time keep the cluster busy between small stages.
+    with ThreadPoolExecutor(max_workers=max(1, parallel_runs)) as pool:
+        outs = list(pool.map(one, rows))
     if not outs:
         return spark.createDataFrame([], "run_id bigint, vertex bigint, vector array<double>")
     out = outs[0]

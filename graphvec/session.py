@@ -9,6 +9,7 @@ optimizer exact size statistics for the next round.
 
 from __future__ import annotations
 
+import itertools
 import tempfile
 import uuid
 
@@ -44,11 +45,16 @@ class Scratch:
     def __init__(self, spark: SparkSession, name: str = "run"):
         self.spark = spark
         self.root = f"{checkpoint_root(spark)}/graphvec-{name}-{uuid.uuid4().hex[:12]}"
-        self._n = 0
+        self._n = itertools.count(1)
 
     def path(self, name: str) -> str:
-        self._n += 1
-        return f"{self.root}/{self._n:04d}-{name}"
+        return f"{self.root}/{next(self._n):04d}-{name}"
+
+    def child(self, name: str) -> "Scratch":
+        """A sub-folder with its own numbering, for work run in parallel threads."""
+        c = Scratch.__new__(Scratch)
+        c.spark, c.root, c._n = self.spark, self.path(name), itertools.count(1)
+        return c
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as Parquet and return the re-read table (lineage cut)."""
