@@ -27,6 +27,8 @@ SNAPSHOT_CUTOFF = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 # Default table names written by the jobs that must leave a table behind.
 EMBEDDINGS_TABLE = "graph_embeddings"
 MERGED_TABLE = "merged_embeddings"
+MERGED_REJECTS_TABLE = "merged_embedding_rejects"
+RUN_PREVIEWS_TABLE = "embed_run_previews"
 CURRENT_EDGES_TABLE = "current_edges"
 EDGE_LIST_TABLE = "edge_list_edges"
 EDGE_LIST_REJECTS_TABLE = "edge_list_rejects"
@@ -313,6 +315,15 @@ def late_edge_audit_job(spark: SparkSession, folder: str) -> DataFrame:
     return audit.late_edge_audit(_t(spark, folder, "graph_edges"))
 
 
+STREAM_HOURLY_EDGE_COUNTS_SQL = """
+WITH r AS (SELECT DISTINCT ON (edge_id) * FROM graph_edges)
+SELECT date_trunc('hour', created_at AT TIME ZONE 'UTC') AS hour,
+       CASE WHEN kind IS NULL OR trim(lower(kind)) = '' THEN 'unknown' ELSE trim(lower(kind)) END AS kind,
+       COUNT(*) AS n_edges
+FROM r GROUP BY 1, 2
+"""
+
+
 def approx_distinct_vertices_job(spark: SparkSession, folder: str) -> DataFrame:
     """HyperLogLog estimate of the distinct endpoints."""
     return audit.approx_distinct_vertices(_t(spark, folder, "graph_edges"))
@@ -629,8 +640,14 @@ def _merged(spark, folder) -> DataFrame:
     return merge.merge_levels(_blocks(spark, folder), specs, verts)
 
 
-def merge_levels_job(spark: SparkSession, folder: str, table: str = MERGED_TABLE) -> DataFrame:
-    """Merged vectors of the stored hierarchy; overwrites ``table`` and returns it."""
+def merge_levels_job(spark: SparkSession, folder: str, table: str = MERGED_TABLE,
+                     rejects_table: str = MERGED_REJECTS_TABLE) -> DataFrame:
+    """Merged vectors of the stored hierarchy; overwrites ``table`` and returns it.
+
+    The stored rows whose vector was replaced by zeros are written to
+    ``rejects_table`` with their reason.
+    """
+    overwrite_table(region_vector_rejects_job(spark, folder), rejects_table)
     return save_embeddings(_merged(spark, folder), table)
 
 
@@ -795,12 +812,17 @@ def embed_parts_by_basket_job(spark: SparkSession, folder: str) -> DataFrame:
     return one_region_embedding(g, 128, 20, 20, 1, SEED)
 
 
-def rmat_embed_run_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Every valid submitted run: generate, embed, preview and save."""
-    return rmat_embed_run(_t(spark, folder, "embed_runs"))
-
-
-VALIDATE_RUN_PARAMS_SQL = None  # stated in tests against hand-checked rows
+def rmat_embed_run_job(spark: SparkSession, folder: str, previews_table: str = RUN_PREVIEWS_TABLE) -> DataFrame:
+    """Every valid submitted run: generate, embed, save; the previews go to ``previews_table``."""
+    previews: dict = {}
+    out = rmat_embed_run(_t(spark, folder, "embed_runs"), previews=previews)
+    lines = [p.select(F.lit(rid).cast("long").alias("run_id"), "vertex", "line") for rid, p in sorted(previews.items())]
+    if lines:
+        allp = lines[0]
+        for p in lines[1:]:
+            allp = allp.unionByName(p)
+        overwrite_table(allp, previews_table)
+    return out
 
 
 def validate_run_params_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,6 +51,7 @@ CASES = {
     "transition_probs": (jobs.transition_probs_job, jobs.TRANSITION_PROBS_SQL),
     "stream_vertex_degrees": (streams.stream_vertex_degrees_job, jobs.VERTEX_DEGREES_SQL),
     "stream_current_edges": (streams.stream_current_edges_job, jobs.CURRENT_EDGES_SQL),
+    "stream_hourly_edge_counts": (streams.stream_hourly_edge_counts_job, jobs.STREAM_HOURLY_EDGE_COUNTS_SQL),
 }
 
 SCALES = ["sf0.001", "sf0.01"]
