@@ -22,13 +22,13 @@ def _as_col(k) -> Column:
 def uniform(seed: int, tag: str, *keys) -> Column:
     """A uniform double in [0, 1) determined by ``(seed, tag, keys...)``.
 
-    Uses the 64-bit xxHash of the values, keeps its top 53 bits and scales
-    them, so the result is exact in a double.  Null keys hash as a marker so
-    they still separate draws.
+    Uses the 64-bit xxHash of the typed values, keeps its top 53 bits and
+    scales them, so the result is exact in a double.  Each key is followed by
+    its null flag, so a null key still separates draws.
     """
     cols = [F.lit(int(seed)).cast("long"), F.lit(tag)]
     for k in keys:
         c = _as_col(k)
-        cols.append(F.coalesce(c.cast("string"), F.lit("∅")))
+        cols.extend([c, c.isNull()])
     h = F.xxhash64(*cols)
     return F.shiftrightunsigned(h, 11).cast("double") / F.lit(_TWO_53)

@@ -32,6 +32,8 @@ from graphvec.session import Scratch
 WALKER_KEY = ["level", "start", "walk_no"]
 # Neighbour lists longer than this are split into chunks before numbering.
 CHUNK = 4096
+# Largest adjacency (rows) that walk steps broadcast; beyond it both sides shuffle on the join key.
+BROADCAST_ADJ_ROWS = 2_000_000
 
 
 def _validate(walk_length, walks_per_vertex, p, q):
@@ -98,18 +100,26 @@ def walk_starts(deg: DataFrame, walks_per_vertex: int) -> DataFrame:
     )
 
 
-def _propose(walkers: DataFrame, adj: DataFrame, seed: int, step: int, attempt) -> DataFrame:
+def _propose(walkers: DataFrame, adj: DataFrame, seed: int, step: int, attempt, small: bool = False) -> DataFrame:
     idx = F.floor(uniform(seed, "step", "level", "start", "walk_no", F.lit(step), attempt) * F.col("deg")).cast("long")
     w = walkers.withColumn("idx", F.least(idx, F.col("deg") - 1))
     a = adj.select("level", F.col("src").alias("cur"), "idx", F.col("dst").alias("next"), "deg_dst")
-    return w.join(a, ["level", "cur", "idx"]).drop("idx")
+    # The adjacency is the static side of every step: broadcast it when its size is checked small,
+    # so the walkers, which grow with the data, are never the side shipped to every task.
+    return w.join(F.broadcast(a) if small else a, ["level", "cur", "idx"]).drop("idx")
+
+
+_STEP_COLS = {"prev", "cur", "deg", "next", "deg_dst", "attempt", "idx", "_adj"}
 
 
 def _advance(chosen: DataFrame) -> DataFrame:
-    return chosen.select(
-        "level", "region", "start", "walk_no", F.col("cur").alias("prev"), F.col("next").alias("cur"),
-        F.col("deg_dst").alias("deg"),
-    )
+    """Move to the chosen neighbour, keeping any extra walker columns (``seg`` gets the new vertex)."""
+    extra = [c for c in chosen.columns if c not in _STEP_COLS and c not in ("level", "region", "start", "walk_no", "seg")]
+    cols = ["level", "region", "start", "walk_no", *extra,
+            F.col("cur").alias("prev"), F.col("next").alias("cur"), F.col("deg_dst").alias("deg")]
+    if "seg" in chosen.columns:
+        cols.append(F.array_append("seg", F.col("next")).alias("seg"))
+    return chosen.select(*cols)
 
 
 def step_walkers(
@@ -121,6 +131,7 @@ def step_walkers(
     step: int,
     scratch: Scratch | None = None,
     proposals: int | None = None,
+    small_adjacency: bool | None = None,
 ) -> DataFrame:
     """Move every walker one hop: uniform on the first hop or when ``p = q = 1``, else node2vec-biased.
 
@@ -129,12 +140,13 @@ def step_walkers(
     ``prev = cur`` and ``cur = next``.
     """
     live = walkers.where(F.col("deg") > 0)
+    small = adj.count() <= BROADCAST_ADJ_ROWS if small_adjacency is None else small_adjacency
     uniform_only = (p == 1.0 and q == 1.0)
     if uniform_only:
-        return _advance(_propose(live, adj, seed, step, F.lit(0)))
+        return _advance(_propose(live, adj, seed, step, F.lit(0), small))
     first = live.where(F.col("prev").isNull())
     rest = live.where(F.col("prev").isNotNull())
-    moved_first = _advance(_propose(first, adj, seed, step, F.lit(0)))
+    moved_first = _advance(_propose(first, adj, seed, step, F.lit(0), small))
     weights = (1.0 / p, 1.0, 1.0 / q)
     w_max, w_min = max(weights), min(weights)
     accept_min = w_min / w_max
@@ -151,8 +163,8 @@ def step_walkers(
     scratch = scratch or Scratch(walkers.sparkSession, "walk")
     for _round in range(10_000):
         prop = pending.select("*", F.explode(F.sequence(F.lit(base), F.lit(base + k - 1))).alias("attempt"))
-        prop = _propose(prop, adj, seed, step, F.col("attempt"))
-        prop = prop.join(pairs, ["level", "prev", "next"], "left")
+        prop = _propose(prop, adj, seed, step, F.col("attempt"), small)
+        prop = prop.join(F.broadcast(pairs) if small else pairs, ["level", "prev", "next"], "left")
         w = (
             F.when(F.col("next") == F.col("prev"), F.lit(1.0 / p))
             .when(F.col("_adj").isNotNull(), F.lit(1.0))
@@ -181,19 +193,24 @@ def step_walkers(
 
 
 def assemble_walks(steps_root: str, spark, walk_length: int) -> DataFrame:
-    """Rebuild ``path`` arrays from per-step rows; keep only walks of full length."""
+    """Rebuild ``path`` arrays from the written path segments; keep only walks of full length."""
     rows = spark.read.parquet(steps_root)
+    pts = rows.select(*WALKER_KEY, "region", "base", F.posexplode("seg").alias("i", "v"))
     return (
-        rows.groupBy(*WALKER_KEY)
+        pts.groupBy(*WALKER_KEY)
         .agg(
             F.first("region").alias("region"),
-            F.array_sort(F.collect_list(F.struct("step", "cur"))).alias("_p"),
+            F.array_sort(F.collect_list(F.struct((F.col("base") + F.col("i")).alias("step"), "v"))).alias("_p"),
         )
         .where(F.size("_p") == walk_length)
-        .select("level", "region", "start", "walk_no", F.transform("_p", lambda s: s["cur"]).alias("path"))
+        .select("level", "region", "start", "walk_no", F.transform("_p", lambda s: s["v"]).alias("path"))
     )
 
 
+# Walk steps taken between two writes of the walker table.
+STEPS_PER_WRITE = 1
+
+
 def random_walks(
     internal: DataFrame,
     walk_length: int = 20,
@@ -226,17 +243,26 @@ def random_walks(
     adj, deg = indexed_adjacency(internal)
     adj = scratch.write(adj, "adjacency")
     deg = scratch.write(deg, "degrees")
+    small = adj.count() <= BROADCAST_ADJ_ROWS
     if mode == "branching":
         walks = branching_walks(adj, deg, walk_length, walks_per_vertex, p, q, seed, edge_cap or walks_per_vertex, scratch)
     else:
         root = scratch.path("steps")
-        walkers = walk_starts(deg, walks_per_vertex)
-        walkers.withColumn("step", F.lit(1)).write.parquet(f"{root}/s=1")
-        walkers = spark.read.parquet(f"{root}/s=1").drop("step")
+        walkers = walk_starts(deg, walks_per_vertex).withColumn("seg", F.array("start")).withColumn("base", F.lit(1))
+        chunk = 0
         for s in range(2, walk_length + 1):
-            nxt = step_walkers(walkers, adj, p, q, seed, s, scratch)
-            nxt.withColumn("step", F.lit(s)).write.parquet(f"{root}/s={s}")
-            walkers = spark.read.parquet(f"{root}/s={s}").drop("step")
+            walkers = step_walkers(walkers, adj, p, q, seed, s, scratch, small_adjacency=small)
+            if (s - 1) % STEPS_PER_WRITE == 0 or s == walk_length:
+                walkers.write.parquet(f"{root}/c={chunk}")
+                walkers = (
+                    spark.read.parquet(f"{root}/c={chunk}")
+                    .drop("c")
+                    .withColumn("seg", F.array().cast("array<bigint>"))
+                    .withColumn("base", F.lit(s + 1))
+                )
+                chunk += 1
+        if walk_length == 1:
+            walkers.write.parquet(f"{root}/c=0")
         walks = assemble_walks(root, spark, walk_length)
     if max_walks_per_part is not None:
         walks = cap_walks_per_partition(walks, max_walks_per_part, seed)
