@@ -226,3 +226,9 @@ def partition_hierarchy(
         members = spark.createDataFrame([], "level int, id bigint, region bigint")
         lvl_edges = spark.createDataFrame([], "level int, src bigint, dst bigint")
     return Hierarchy(levels=levels, members=members, edges=lvl_edges)
+
+
+def partition_members(members: DataFrame, level: int | None = None) -> DataFrame:
+    """``(level, region, id)``: each region's vertices, per level or for one level."""
+    m = members if level is None else members.where(F.col("level") == level)
+    return m.select("level", "region", "id")

@@ -100,6 +100,11 @@ def walk_starts(deg: DataFrame, walks_per_vertex: int) -> DataFrame:
     )
 
 
+def first_step(walkers: DataFrame, adj: DataFrame, seed: int, small_adjacency: bool | None = None) -> DataFrame:
+    """The first hop of one-vertex walkers: uniform over the start's neighbours, ignoring p and q."""
+    return step_walkers(walkers, adj, 1.0, 1.0, seed, 2, small_adjacency=small_adjacency)
+
+
 def _propose(walkers: DataFrame, adj: DataFrame, seed: int, step: int, attempt, small: bool = False) -> DataFrame:
     idx = F.floor(uniform(seed, "step", "level", "start", "walk_no", F.lit(step), attempt) * F.col("deg")).cast("long")
     w = walkers.withColumn("idx", F.least(idx, F.col("deg") - 1))
@@ -269,18 +274,53 @@ def random_walks(
     return walks
 
 
+# Caps up to this size use a plain ranked filter (planned with a per-partition group limit).
+WINDOW_LIMIT_CAP = 1000
+
+
 def cap_walks_per_partition(walks: DataFrame, n: int, seed: int = 0, region_col: str = "region") -> DataFrame:
     """At most ``n`` walks per ``(level, region)``, chosen by a seeded draw.
 
-    A ``row_number`` filter: Spark plans it with a per-partition group limit
-    before the shuffle, so a huge region sends at most ``n`` rows per task.
+    Walks are ranked by a uniform hash.  For small ``n`` a ``row_number``
+    filter suffices: Spark plans it with a per-partition group limit, so a
+    huge region sends at most ``n`` rows per task.  For large ``n`` each
+    region first keeps only walks whose draw lies below ``1.2 n / count``
+    (plus slack), ranks those exactly, and widens the threshold for any
+    region that came up short, so no task ever ranks a whole region.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
     keys = [c for c in ("level",) if c in walks.columns] + [region_col]
-    order = uniform(seed, "partcap", *[F.col(c) for c in keys], F.col("start"), F.to_json(F.col("path")))
-    w = Window.partitionBy(*keys).orderBy(order, F.col("start"), F.col("path"))
-    return walks.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n).drop("_r")
+    order = uniform(seed, "partcap", *[F.col(c) for c in keys], F.col("start"), F.xxhash64(F.col("path")))
+    ranked = walks.withColumn("_u", order)
+    w = Window.partitionBy(*keys).orderBy("_u", F.col("start"), F.col("path"))
+    if n <= WINDOW_LIMIT_CAP:
+        return ranked.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n).drop("_r", "_u")
+    # A string key per group compares null regions as equal in the joins below.
+    gk = F.concat_ws(":", *[F.coalesce(F.col(c).cast("string"), F.lit("none")) for c in keys])
+    ranked = ranked.withColumn("_k", gk)
+    counts = ranked.groupBy("_k").agg(F.count("*").alias("_c"))
+    factor = 1.2
+    parts = []
+    pending = counts
+    while True:
+        thr = F.least(F.lit(1.0), (F.lit(factor * n) + F.lit(64.0)) / F.col("_c"))
+        cand = ranked.join(pending.withColumn("_t", thr), "_k").where(F.col("_u") <= F.col("_t"))
+        got = cand.groupBy("_k").agg(F.count("*").alias("_g"))
+        short = pending.join(got, "_k", "left").where(
+            F.coalesce("_g", F.lit(0)) < F.least(F.col("_c"), F.lit(n))
+        ).select("_k", "_c")
+        keep = cand.join(short.select("_k"), "_k", "left_anti")
+        parts.append(
+            keep.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n).drop("_r", "_u", "_c", "_t", "_k")
+        )
+        if short.limit(1).count() == 0:
+            break
+        pending, factor = short, factor * 2
+    out = parts[0]
+    for p_ in parts[1:]:
+        out = out.unionByName(p_)
+    return out
 
 
 def cap_walks_per_edge(paths: DataFrame, n: int, seed: int = 0) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphvec.operators import audit, components, embed, merge, partition, similarity, structure, walks
-from graphvec.plans.embedding import EmbedParams, embed_graph, one_region_embedding
+from graphvec.plans.embedding import EmbedParams, embed_graph, embed_level, one_region_embedding
 from graphvec.plans.preview import preview
 from graphvec.plans.runs import rmat_embed_run, validate_run_params
 from graphvec.session import Scratch
@@ -789,12 +789,8 @@ def train_embeddings_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def embed_level_job(spark: SparkSession, folder: str) -> DataFrame:
     """node2vec for stored level 1: walks, per-region models, lookup with zeros."""
-    scratch = Scratch(spark, "embed-level")
-    dim = _level_dim(spark, folder, 1)
-    w = _default_walks(spark, folder, scratch)
-    v = embed.train_embeddings(w, {1: dim}, 1, SEED, scratch)
-    members = _labels(spark, folder).select(F.lit(1).alias("level"), F.col("vertex").alias("id"), "region")
-    return embed.lookup_vectors(members, v, {1: dim}).select("vertex", "vector")
+    members = _labels(spark, folder).select(F.col("vertex").alias("id"), "region")
+    return embed_level(_edges(spark, folder), members, _level_dim(spark, folder, 1), EmbedParams(seed=SEED))
 
 
 def embed_graph_job(spark: SparkSession, folder: str, table: str = EMBEDDINGS_TABLE) -> DataFrame:

@@ -117,3 +117,19 @@ def test_branching_walks_have_full_length(spark):
     assert rows
     for r in rows:
         assert len(r["path"]) == 4 and all((x, y) in ok for x, y in zip(r["path"], r["path"][1:]))
+
+
+def test_large_cap_path_is_exact(spark, monkeypatch):
+    monkeypatch.setattr(walks, "WINDOW_LIMIT_CAP", 5)
+    sizes = {None: (0, 400), 7: (1000, 400), 8: (2000, 20)}
+    rows = [(1, r, i, 1, [i]) for r, (lo, n) in sizes.items() for i in range(lo, lo + n)]
+    w = spark.createDataFrame(rows, "level int, region bigint, start bigint, walk_no int, path array<bigint>")
+    capped = walks.cap_walks_per_partition(w, 50, 3)
+    per = {}
+    for r in capped.collect():
+        per[r["region"]] = per.get(r["region"], 0) + 1
+    assert per == {None: 50, 7: 50, 8: 20}
+    monkeypatch.setattr(walks, "WINDOW_LIMIT_CAP", 1000)
+    plain = walks.cap_walks_per_partition(w, 50, 3)
+    key = lambda df: sorted((r["region"] or -1, r["start"]) for r in df.collect())
+    assert key(capped) == key(plain)
