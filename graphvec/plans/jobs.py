@@ -42,6 +42,14 @@ def _edges(spark, folder) -> DataFrame:
     return edge_log.normalize_edges(_t(spark, folder, "graph_edges"))
 
 
+def _pairs(spark, folder) -> DataFrame:
+    """Typed non-null endpoint pairs, not yet de-duplicated: for operators that de-duplicate anyway."""
+    e = _t(spark, folder, "graph_edges")
+    return e.select(F.col("src").cast("long"), F.col("dst").cast("long")).where(
+        F.col("src").isNotNull() & F.col("dst").isNotNull()
+    )
+
+
 def _labels(spark, folder) -> DataFrame:
     return level_one_labels(_t(spark, folder, "region_vectors"))
 
@@ -55,7 +63,7 @@ def _level_dim(spark, folder, level=1) -> int:
 
 
 def _internal(spark, folder) -> DataFrame:
-    return structure.internal_edges(_edges(spark, folder), _labels(spark, folder)).withColumn("level", F.lit(1))
+    return structure.internal_edges(_pairs(spark, folder), _labels(spark, folder)).withColumn("level", F.lit(1))
 
 
 def _directed_internal(spark, folder) -> DataFrame:
@@ -152,7 +160,7 @@ SELECT src, dst FROM e UNION SELECT dst, src FROM e
 
 def undirected_edges_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every edge in both directions."""
-    return structure.undirected_edges(_edges(spark, folder))
+    return structure.undirected_edges(_pairs(spark, folder))
 
 
 NEIGHBOR_SETS_SQL = """
@@ -164,7 +172,7 @@ SELECT src AS id, list_sort(list(dst)) AS nbrs FROM u GROUP BY src
 
 def neighbor_sets_job(spark: SparkSession, folder: str) -> DataFrame:
     """Sorted distinct undirected neighbours per vertex."""
-    return structure.neighbor_sets(_edges(spark, folder))
+    return structure.neighbor_sets(_pairs(spark, folder))
 
 
 VERTEX_DEGREES_SQL = """
@@ -176,7 +184,7 @@ SELECT src AS id, COUNT(*) AS degree FROM u GROUP BY src
 
 def vertex_degrees_job(spark: SparkSession, folder: str) -> DataFrame:
     """Undirected degree per vertex."""
-    return structure.degrees(_edges(spark, folder))
+    return structure.degrees(_pairs(spark, folder))
 
 
 DROP_ISOLATED_VERTICES_SQL = """
@@ -206,7 +214,7 @@ FROM u JOIN d ON d.src = u.dst LEFT JOIN c ON c.prev = u.src AND c.cur = u.dst
 
 def neighbor_overlap_job(spark: SparkSession, folder: str) -> DataFrame:
     """Shared and unshared neighbour counts per step."""
-    return structure.neighbor_overlap(_edges(spark, folder))
+    return structure.neighbor_overlap(_pairs(spark, folder))
 
 
 DEGREE_DISTRIBUTION_SQL = """
@@ -237,7 +245,7 @@ WHERE r.rank <= 100
 
 def top_degree_vertices_job(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 highest-degree vertices with their handles."""
-    return structure.top_degree_vertices(_edges(spark, folder), _t(spark, folder, "graph_vertices"), 100)
+    return structure.top_degree_vertices(_pairs(spark, folder), _t(spark, folder, "graph_vertices"), 100)
 
 
 CONNECTED_COMPONENTS_SQL = """
@@ -331,7 +339,7 @@ def approx_distinct_vertices_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_degree_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate degree quantiles."""
-    return audit.approx_degree_quantiles(_edges(spark, folder))
+    return audit.approx_degree_quantiles(_pairs(spark, folder))
 
 
 # ---------------------------------------------------------------- region joins
@@ -360,7 +368,7 @@ WHERE u.src <> u.dst AND a.region IS NOT DISTINCT FROM b.region
 
 def internal_edges_job(spark: SparkSession, folder: str) -> DataFrame:
     """Edges a level-1 walk may use."""
-    return structure.internal_edges(_edges(spark, folder), _labels(spark, folder))
+    return structure.internal_edges(_pairs(spark, folder), _labels(spark, folder))
 
 
 CUT_EDGES_SQL = """
