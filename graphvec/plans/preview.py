@@ -8,15 +8,21 @@ rows (at most ``n``) are formatted, by an Arrow-batched pandas function.
 
 from __future__ import annotations
 
+import sys
+
 import math
 from decimal import Decimal
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+# Python workers may not have this package installed: ship this module's code with its UDFs.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def format_double(x: float) -> str:
     """``0.0``, ``-1.25``, ``1.0E-4``, ``1.2345678E7``: shortest round-trip digits."""
