@@ -80,3 +80,20 @@ def test_save_round_trip_and_skip(spark):
     back = sinks.save_embeddings(df, "roundtrip_vectors")
     assert sorted((r["vertex"], r["vector"]) for r in back.collect()) == [(1, [1.0]), (2, [2.0])]
     assert sinks.save_embeddings(df, None).count() == 2
+
+
+def test_embedding_repeats_for_a_seed(spark):
+    import random
+
+    rnd = random.Random(11)
+    pairs = [(rnd.randrange(80), rnd.randrange(80)) for _ in range(300)]
+    g = graph_from_edges(spark.createDataFrame(pairs, "src bigint, dst bigint"))
+    params = EmbedParams(num_parts=3, dim=16, walk_length=5, walks_per_vertex=2, seed=4)
+    a = {r["vertex"]: r["vector"] for r in embed_graph(g, params).collect()}
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        b = {r["vertex"]: r["vector"] for r in embed_graph(g, params).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert a == b
