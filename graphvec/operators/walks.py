@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -87,6 +88,17 @@ def indexed_adjacency(internal: DataFrame) -> tuple[DataFrame, DataFrame]:
     return adj, deg
 
 
+def co_partitioned(adj: DataFrame) -> DataFrame:
+    """The adjacency hash-partitioned on the step join key and cached.
+
+    Every step then shuffles only the walkers onto this layout; the
+    adjacency itself is not moved again.  The cache is rebuilt from the
+    written table if an executor is lost.
+    """
+    n = int(adj.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return adj.repartition(n, "level", "src", "idx").persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def walk_starts(deg: DataFrame, walks_per_vertex: int) -> DataFrame:
     """Walkers ``(level, region, start, walk_no, prev, cur, deg)``: ``walks_per_vertex`` per vertex."""
     return deg.where(F.col("deg") > 0).select(
@@ -249,6 +261,8 @@ def random_walks(
     adj = scratch.write(adj, "adjacency")
     deg = scratch.write(deg, "degrees")
     small = adj.count() <= BROADCAST_ADJ_ROWS
+    if not small:
+        adj = co_partitioned(adj)
     if mode == "branching":
         walks = branching_walks(adj, deg, walk_length, walks_per_vertex, p, q, seed, edge_cap or walks_per_vertex, scratch)
     else:

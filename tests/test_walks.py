@@ -133,3 +133,12 @@ def test_large_cap_path_is_exact(spark, monkeypatch):
     plain = walks.cap_walks_per_partition(w, 50, 3)
     key = lambda df: sorted((r["region"] or -1, r["start"]) for r in df.collect())
     assert key(capped) == key(plain)
+
+
+def test_walks_on_co_partitioned_adjacency(spark, monkeypatch):
+    """Above the broadcast limit the adjacency is hash-partitioned once; results do not change."""
+    e = internal(spark, BARBELL)
+    small = sorted((r["start"], r["walk_no"], tuple(r["path"])) for r in walks.random_walks(e, 6, 3, 2.0, 0.5, 8).collect())
+    monkeypatch.setattr(walks, "BROADCAST_ADJ_ROWS", 0)
+    big = sorted((r["start"], r["walk_no"], tuple(r["path"])) for r in walks.random_walks(e, 6, 3, 2.0, 0.5, 8).collect())
+    assert small == big
