@@ -130,6 +130,21 @@ def is_terminal(n: int, d: int, vertex_limit: int, min_dim: int) -> bool:
     return n <= vertex_limit or d < min_dim
 
 
+def terminal_level(vertices: DataFrame, dim: int, vertex_limit: int = 10, min_dim: int = 10,
+                   zero_narrow_level: bool = False) -> DataFrame | None:
+    """The stop rule: ``(id, region, is_zero)`` when the level is terminal, else ``None``.
+
+    A level of ``n <= vertex_limit`` vertices, or else of width below
+    ``min_dim``, becomes one region labelled by its smallest id; only the
+    narrow case is flagged for zeros, and only with ``zero_narrow_level``.
+    """
+    n = vertices.select("id").distinct().count()
+    if not is_terminal(n, dim, vertex_limit, min_dim):
+        return None
+    zero = bool(zero_narrow_level and n > vertex_limit and dim < min_dim)
+    return terminal_labels(vertices).withColumn("is_zero", F.lit(zero))
+
+
 @dataclass
 class Level:
     level: int

@@ -117,6 +117,12 @@ def first_step(walkers: DataFrame, adj: DataFrame, seed: int, small_adjacency: b
     return step_walkers(walkers, adj, 1.0, 1.0, seed, 2, small_adjacency=small_adjacency)
 
 
+def sample_step(walkers: DataFrame, adj: DataFrame, p: float, q: float, seed: int, step: int,
+                small_adjacency: bool | None = None) -> DataFrame:
+    """Extend every walker by one node2vec-biased hop (see :func:`step_walkers`)."""
+    return step_walkers(walkers, adj, p, q, seed, step, small_adjacency=small_adjacency)
+
+
 def _propose(walkers: DataFrame, adj: DataFrame, seed: int, step: int, attempt, small: bool = False) -> DataFrame:
     idx = F.floor(uniform(seed, "step", "level", "start", "walk_no", F.lit(step), attempt) * F.col("deg")).cast("long")
     w = walkers.withColumn("idx", F.least(idx, F.col("deg") - 1))

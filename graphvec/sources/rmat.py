@@ -77,3 +77,10 @@ def rmat_edges(spark: SparkSession, num_vertices: int, num_edges: int, seed: int
     edge = edge.withColumn("_r", F.row_number().over(Window.partitionBy(F.floor(F.col("draw") / _BUCKET)).orderBy("draw")))
     edge = edge.where(F.col("_r") <= need).drop("_r")
     return lo.unionByName(edge).select("src", "dst")
+
+
+def rmat_graph(spark: SparkSession, num_vertices: int, num_edges: int, seed: int):
+    """The R-MAT edges as a :class:`~graphvec.operators.structure.Graph` of the vertices on them."""
+    from graphvec.operators.structure import graph_from_edges
+
+    return graph_from_edges(rmat_edges(spark, num_vertices, num_edges, seed))
