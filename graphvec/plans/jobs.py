@@ -217,6 +217,21 @@ def neighbor_overlap_job(spark: SparkSession, folder: str) -> DataFrame:
     return structure.neighbor_overlap(_pairs(spark, folder))
 
 
+EDGE_TRIANGLES_SQL = """
+WITH e AS (SELECT src, dst FROM graph_edges WHERE src IS NOT NULL AND dst IS NOT NULL AND src <> dst),
+u AS (SELECT src, dst FROM e UNION SELECT dst, src FROM e)
+SELECT a.src AS prev, a.dst AS cur, COUNT(*) AS n_common
+FROM u a JOIN u b ON b.src = a.dst JOIN u x ON x.src = a.src AND x.dst = b.dst
+WHERE b.dst <> a.src GROUP BY 1, 2
+"""
+
+
+def edge_triangles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Triangles through each directed pair of the simple undirected graph (pairs with none omitted)."""
+    und = structure.undirected_edges(_pairs(spark, folder)).where(F.col("src") != F.col("dst"))
+    return structure.edge_triangles(und)
+
+
 DEGREE_DISTRIBUTION_SQL = """
 WITH e AS (SELECT src, dst FROM graph_edges WHERE src IS NOT NULL AND dst IS NOT NULL),
 u AS (SELECT src, dst FROM e UNION SELECT dst, src FROM e),

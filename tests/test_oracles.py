@@ -41,6 +41,7 @@ CASES = {
     "vertex_degrees": (jobs.vertex_degrees_job, jobs.VERTEX_DEGREES_SQL),
     "drop_isolated_vertices": (jobs.drop_isolated_vertices_job, jobs.DROP_ISOLATED_VERTICES_SQL),
     "neighbor_overlap": (jobs.neighbor_overlap_job, jobs.NEIGHBOR_OVERLAP_SQL),
+    "edge_triangles": (jobs.edge_triangles_job, jobs.EDGE_TRIANGLES_SQL),
     "edge_triplets": (jobs.edge_triplets_job, jobs.EDGE_TRIPLETS_SQL),
     "internal_edges": (jobs.internal_edges_job, jobs.INTERNAL_EDGES_SQL),
     "degree_distribution": (jobs.degree_distribution_job, jobs.DEGREE_DISTRIBUTION_SQL),
