@@ -35,6 +35,8 @@ WALKER_KEY = ["level", "start", "walk_no"]
 CHUNK = 4096
 # Largest adjacency (rows) that walk steps broadcast; beyond it both sides shuffle on the join key.
 BROADCAST_ADJ_ROWS = 2_000_000
+# ... and only when the walker table has at least this many rows per adjacency row.
+BROADCAST_RATIO = 16
 
 
 def _validate(walk_length, walks_per_vertex, p, q):
@@ -266,7 +268,11 @@ def random_walks(
     adj, deg = indexed_adjacency(internal)
     adj = scratch.write(adj, "adjacency")
     deg = scratch.write(deg, "degrees")
-    small = adj.count() <= BROADCAST_ADJ_ROWS
+    # Broadcast the adjacency only when it is small and much smaller than the walker table;
+    # otherwise lay it out once on the join key so each step moves only the walkers.
+    n_adj = adj.count()
+    n_walkers = deg.where(F.col("deg") > 0).count() * walks_per_vertex
+    small = n_adj <= BROADCAST_ADJ_ROWS and n_adj * BROADCAST_RATIO <= n_walkers
     if not small:
         adj = co_partitioned(adj)
     if mode == "branching":
