@@ -295,6 +295,10 @@ def random_walks(
         if walk_length == 1:
             walkers.write.parquet(f"{root}/c=0")
         walks = assemble_walks(root, spark, walk_length)
+    if not small:
+        # The walks are read from the written step tables; the cached layout is no longer needed.
+        walks = scratch.write(walks, "walks")
+        adj.unpersist()
     if max_walks_per_part is not None:
         walks = cap_walks_per_partition(walks, max_walks_per_part, seed)
     return walks
