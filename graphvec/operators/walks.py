@@ -35,8 +35,10 @@ WALKER_KEY = ["level", "start", "walk_no"]
 CHUNK = 4096
 # Largest adjacency (rows) that walk steps broadcast; beyond it both sides shuffle on the join key.
 BROADCAST_ADJ_ROWS = 2_000_000
-# ... and only when the walker table has at least this many rows per adjacency row.
+# ... and only when the walker table has at least this many rows per adjacency row,
 BROADCAST_RATIO = 16
+# ... except that an adjacency this small is always broadcast (a cached layout costs more).
+TINY_ADJ_ROWS = 50_000
 
 
 def _validate(walk_length, walks_per_vertex, p, q):
@@ -272,7 +274,7 @@ def random_walks(
     # otherwise lay it out once on the join key so each step moves only the walkers.
     n_adj = adj.count()
     n_walkers = deg.where(F.col("deg") > 0).count() * walks_per_vertex
-    small = n_adj <= BROADCAST_ADJ_ROWS and n_adj * BROADCAST_RATIO <= n_walkers
+    small = n_adj <= TINY_ADJ_ROWS or (n_adj <= BROADCAST_ADJ_ROWS and n_adj * BROADCAST_RATIO <= n_walkers)
     if not small:
         adj = co_partitioned(adj)
     if mode == "branching":

@@ -140,5 +140,6 @@ def test_walks_on_co_partitioned_adjacency(spark, monkeypatch):
     e = internal(spark, BARBELL)
     small = sorted((r["start"], r["walk_no"], tuple(r["path"])) for r in walks.random_walks(e, 6, 3, 2.0, 0.5, 8).collect())
     monkeypatch.setattr(walks, "BROADCAST_ADJ_ROWS", 0)
+    monkeypatch.setattr(walks, "TINY_ADJ_ROWS", 0)
     big = sorted((r["start"], r["walk_no"], tuple(r["path"])) for r in walks.random_walks(e, 6, 3, 2.0, 0.5, 8).collect())
     assert small == big
