@@ -106,3 +106,26 @@ def test_sum_vectors_rejects_unequal_widths(spark):
     rows = spark.createDataFrame([(1, [1.0, 2.0]), (1, [1.0])], "vertex bigint, vector array<double>")
     with pytest.raises(Exception):
         merge.sum_vectors(rows).collect()
+
+
+def test_terminal_level_rule(spark):
+    v = spark.createDataFrame([(i,) for i in range(-3, 12)], "id bigint")
+    assert partition.terminal_level(v, 128, vertex_limit=10, min_dim=10) is None
+    small = {(r["id"], r["region"], r["is_zero"]) for r in partition.terminal_level(v, 128, vertex_limit=20).collect()}
+    assert small == {(i, -3, False) for i in range(-3, 12)}
+    narrow = partition.terminal_level(v, 8, vertex_limit=10, min_dim=10, zero_narrow_level=True).collect()
+    assert {r["is_zero"] for r in narrow} == {True} and {r["region"] for r in narrow} == {-3}
+
+
+def test_partition_members_of_one_level(spark):
+    m = spark.createDataFrame([(1, 5, 5), (1, 6, 5), (2, 6, None)], "level int, id bigint, region bigint")
+    assert sorted(tuple(r) for r in partition.partition_members(m, 2).collect()) == [(2, None, 6)]
+    assert partition.partition_members(m).count() == 3
+
+
+def test_rmat_graph_vertices_are_edge_endpoints(spark):
+    from graphvec.sources.rmat import rmat_graph
+
+    g = rmat_graph(spark, 30, 60, seed=2)
+    ends = {x for r in g.edges.collect() for x in (r["src"], r["dst"])}
+    assert g.edges.count() == 60 and {r["id"] for r in g.vertices.collect()} == ends
