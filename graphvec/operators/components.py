@@ -9,7 +9,7 @@ O(log^2 n) rounds, independent of the diameter.  Edges are kept as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from graphvec.session import Scratch
@@ -42,7 +42,23 @@ def connected_components(vertices: DataFrame, edges: DataFrame, scratch: Scratch
     """``(id, component)``: the smallest id of each vertex's undirected component."""
     spark = vertices.sparkSession
     scratch = scratch or Scratch(spark, "components")
-    e = scratch.write(
+
+    def written(df: DataFrame, name: str) -> tuple[DataFrame, tuple]:
+        """The round as a table, with a digest of its edge set taken while it was written."""
+        seen = Observation()
+        out = scratch.write(
+            df.observe(
+                seen,
+                F.count(F.lit(1)).alias("n"),
+                F.bit_xor(F.xxhash64("a", "b")).alias("x"),
+                F.bit_xor(F.xxhash64("b", "a")).alias("y"),
+            ),
+            name,
+        )
+        got = seen.get
+        return out, (got["n"], got["x"], got["y"])
+
+    e, state = written(
         _canonical(
             edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select(
                 F.col("src").alias("a"), F.col("dst").alias("b")
@@ -51,10 +67,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame, scratch: Scratch
         "cc-0",
     )
     for r in range(1, max_rounds + 1):
-        nxt = scratch.write(_small_star(_large_star(e)), f"cc-{r}")
-        same = nxt.count() == e.count() and nxt.join(e, ["a", "b"], "left_anti").limit(1).count() == 0
-        e = nxt
-        if same:
+        if not state[0]:
+            break
+        before = state
+        e, state = written(_small_star(_large_star(e)), f"cc-{r}")
+        if state == before:
             break
     else:
         raise RuntimeError("connected components did not converge")
