@@ -84,6 +84,18 @@ def template_matches(docs: DataFrame, templates: dict[str, str] = TEMPLATES, con
     )
 
 
+def _phrase_places(phrase: str, label: str):
+    """Where the words of ``phrase`` stand in a row in ``words``, with its label."""
+    own = phrase.split()
+    whole = F.array(*[F.lit(w) for w in own])
+
+    def stands(i):
+        return (F.element_at("words", i) == own[0]) & (F.slice("words", i, len(own)) == whole)
+
+    starts = F.filter(F.sequence(F.lit(1), F.size("words")), stands)
+    return F.transform(starts, lambda i: F.struct((i - 1).cast("long").alias("at"), F.lit(label).alias("label")))
+
+
 def license_notices(docs: DataFrame, containment: float = 0.8) -> DataFrame:
     """Licence phrases and notices of each row of ``docs``.
 
@@ -103,16 +115,7 @@ def license_notices(docs: DataFrame, containment: float = 0.8) -> DataFrame:
         F.col("doc_id"), F.xxhash64("text").alias("text_key"), n_words.alias("n_words"),
         F.when(F.col("text").rlike(any_phrase), _words("text")).alias("words"),
     )
-    places = F.concat(*[
-        F.transform(
-            F.filter(
-                F.sequence(F.lit(1), F.size("words")),
-                lambda i, p=p: (F.element_at("words", i) == p.split()[0]) & (F.slice("words", i, len(p.split())) == F.array(*[F.lit(w) for w in p.split()])),
-            ),
-            lambda i, label=label: F.struct((i - 1).cast("long").alias("at"), F.lit(label).alias("label")),
-        )
-        for p, label in PHRASES.items()
-    ])
+    places = F.concat(*[_phrase_places(p, label) for p, label in PHRASES.items()])
     rows = rows.withColumn("places", F.when(F.col("words").isNotNull(), places)).drop("words")
     none = F.expr("cast(array() as array<string>)")
     base = F.coalesce(F.array_distinct(F.transform("places", lambda x: x["label"])), none)
