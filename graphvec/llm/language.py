@@ -30,6 +30,8 @@ UNKNOWN = "und"
 _WEIGHTS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 #: Characters beyond which a longer text does not narrow the calibrated limit further.
 STEADY_CHARS = 1000
+#: Length of the passages that may each be in another language of an accepted text.
+PASSAGE_CHARS = 64
 
 
 def letter_table() -> np.ndarray:
@@ -139,15 +141,25 @@ class LanguageModels:
         at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
         return at, keys[at] == wanted
 
-    def cross_entropies(self, texts: list[str], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Mean cost of a character in each language, and the number of characters; 0 without letters."""
+    def cross_entropies(self, texts: list[str], table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Mean cost of a character in each language and in the best language of each passage.
+
+        Also returns the number of characters; 0 without letters.  A text that
+        mixes languages is dear in each of them, but its passages are not.
+        """
         codes, owner, is_text = letters(texts, table)
         is_text, owner = is_text[ORDER - 1 :], owner[ORDER - 1 :]
         cost = self.log_probabilities(codes)
         length = np.bincount(owner[is_text], minlength=len(texts))
         has_letter = np.bincount(owner[is_text & (codes[ORDER - 1 :] != SPACE)], minlength=len(texts)) > 0
-        total = np.stack([np.bincount(owner[is_text], c[is_text], len(texts)) for c in cost.T], axis=1)
-        return -total / np.maximum(length, 1)[:, None], np.where(has_letter, length, 0)
+        place = np.arange(len(owner))
+        begins = (place % PASSAGE_CHARS == 0) | np.r_[True, owner[1:] != owner[:-1]]
+        first = np.flatnonzero(begins)
+        passages = np.add.reduceat(np.where(is_text[:, None], cost, 0), first, axis=0, dtype=np.float64)
+        total = np.stack([np.bincount(owner[first], c, len(texts)) for c in passages.T], axis=1)
+        mixed = np.bincount(owner[first], passages.max(axis=1), len(texts))
+        n = np.maximum(length, 1)
+        return -total / n[:, None], -mixed / n, np.where(has_letter, length, 0)
 
 
 def _chunks(texts: list[str]) -> Iterator[tuple[int, int]]:
@@ -182,11 +194,11 @@ class LanguageIdentifier:
                 scores.append(np.zeros(high - low))
                 accepted.append(np.zeros(high - low, bool))
                 continue
-            cost, length = self.models.cross_entropies(texts[low:high], table)
+            cost, mixed, length = self.models.cross_entropies(texts[low:high], table)
             best = cost.argmin(axis=1)
             least = cost[np.arange(len(cost)), best]
             odds = np.exp((least[:, None] - cost) * np.minimum(length, 50)[:, None]).sum(axis=1)
-            excess = _excess(least, length, self.usual)
+            excess = _excess(mixed, length, self.usual)
             fits = np.clip(self.limit / np.maximum(excess, 1e-9), 0, 1)
             names += [self.models.languages[b] if n else UNKNOWN for b, n in zip(best, length)]
             scores.append(np.where(length > 0, fits / odds, 0.0))
@@ -194,7 +206,7 @@ class LanguageIdentifier:
         return names, np.concatenate(scores), np.concatenate(accepted)
 
 
-def fit_languages(labelled: DataFrame, docs_per_language: int = 500, slack: float = 1.5, seed: int = 7) -> LanguageIdentifier:
+def fit_languages(labelled: DataFrame, docs_per_language: int = 500, slack: float = 2.0, seed: int = 7) -> LanguageIdentifier:
     """Fit on about ``docs_per_language`` whole texts of each ``lang`` in ``(doc_id, text, lang)``.
 
     A hash of the row picks them, and a fifth of them calibrate the limit:
@@ -242,8 +254,8 @@ def fit_languages(labelled: DataFrame, docs_per_language: int = 500, slack: floa
         for b in batches:
             texts = b.column(0).to_pylist()
             for low, high in _chunks(texts):
-                cost, length = models.cross_entropies(texts[low:high], table)
-                yield pa.RecordBatch.from_arrays([pa.array(cost.min(axis=1)), pa.array(length)], names=["cost", "length"])
+                _, mixed, length = models.cross_entropies(texts[low:high], table)
+                yield pa.RecordBatch.from_arrays([pa.array(mixed), pa.array(length)], names=["cost", "length"])
 
     seen = sample.where("check").select("text").mapInArrow(measure, "cost double, length long").collect()
     if not seen:
