@@ -90,13 +90,13 @@ def grow_partitions(
             frontier.select(F.col("id").alias("src"), "region")
             .join(adj, "src")
             .select(F.col("dst").alias("id"), "region")
-            .join(labelled, "id", "left_anti")
         )
+        # Labelled vertices go after the aggregate: below it, the anti-join would be moved onto all edges.
         new = cand.groupBy("id").agg(
             F.min_by("region", F.struct(uniform(seed, "tie", F.lit(level), "id", "region"), F.col("region"))).alias(
                 "region"
             )
-        ).select("id", "region", F.lit(r).alias("hops"))
+        ).join(labelled, "id", "left_anti").select("id", "region", F.lit(r).alias("hops"))
         new.write.mode("overwrite").parquet(f"{root}/round={r}")
         frontier = spark.read.parquet(f"{root}/round={r}")
         if frontier.limit(1).count() == 0:

@@ -186,8 +186,8 @@ def top_degree_vertices(edges: DataFrame, vertices: DataFrame, k: int = 100) ->
     keeps its own best ``k`` before one small final sort.
     """
     top = degrees(edges).orderBy(F.col("degree").desc(), F.col("id").asc()).limit(k)
-    handles = vertices.select(F.col("vertex_id").alias("id"), "handle").dropDuplicates(["id"])
-    top = top.join(handles, "id", "left")
+    handles = vertices.select(F.col("vertex_id").alias("id"), "handle")
+    top = top.join(handles, "id", "left").dropDuplicates(["id"])
     from pyspark.sql.window import Window
 
     w = Window.orderBy(F.col("degree").desc(), F.col("id").asc())

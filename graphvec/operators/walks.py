@@ -71,6 +71,8 @@ def indexed_adjacency(internal: DataFrame) -> tuple[DataFrame, DataFrame]:
     c = (
         e.join(deg.select("level", F.col("id").alias("src"), "deg"), ["level", "src"])
         .withColumn("chunk", F.pmod(F.xxhash64("dst"), nch))
+        # The join leaves a hub's rows in one partition, which the window below would accept.
+        .repartition("level", "src", "chunk")
     )
     c = c.withColumn("rn", F.row_number().over(Window.partitionBy("level", "src", "chunk").orderBy("dst")) - 1)
     sizes = c.groupBy("level", "src", "chunk").agg(F.count("*").alias("size"))

@@ -788,8 +788,8 @@ SELECT DISTINCT region FROM ({INTERNAL_EDGES_SQL})
 
 
 def trainable_partitions_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Regions with at least one complete default walk."""
-    return embed.trainable_partitions(_default_walks(spark, folder)).select("region")
+    """Regions with at least one complete default walk: undirected walks never end where an edge is."""
+    return _internal(spark, folder).select("region").distinct()
 
 
 def walk_sentences_job(spark: SparkSession, folder: str) -> DataFrame:

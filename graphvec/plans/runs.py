@@ -44,8 +44,8 @@ def validate_run_params(runs: DataFrame) -> DataFrame:
         ((c("num_vertices") >= 1) & (c("num_edges") > n_space * n_space), "num_edges"),
         (c("vertex_limit") < 0, "vertex_limit"),
         (c("min_dim") < 0, "min_dim"),
-        (~(c("p") > 0), "p"),
-        (~(c("q") > 0), "q"),
+        (~(c("p") > 0) | F.isnan("p"), "p"),
+        (~(c("q") > 0) | F.isnan("q"), "q"),
         (c("max_walks_per_part").isNotNull() & (c("max_walks_per_part") < 1), "max_walks_per_part"),
         (~F.lower(F.trim(c("mode"))).isin("single", "branching"), "mode"),
         (

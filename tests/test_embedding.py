@@ -97,3 +97,19 @@ def test_embedding_repeats_for_a_seed(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert a == b
+
+
+def test_region_without_vocabulary_gets_no_vectors(spark):
+    rows = [(1, 7, 1, 0, [1, 2, 1, 2]), (1, None, 5, 0, [5, 6])]
+    w = spark.createDataFrame(rows, "level int, region bigint, start bigint, walk_no int, path array<bigint>")
+    assert {r["region"] for r in embed.train_embeddings(w, 4, min_count=2, seed=1).collect()} == {7}
+    assert embed.train_embeddings(w, 4, min_count=9, seed=1).count() == 0
+
+
+def test_saving_replaces_the_schema_and_keeps_each_run_apart(spark):
+    spark.createDataFrame([("a", 1)], "vertex string, other int").write.mode("overwrite").saveAsTable("replaced_vectors")
+    first = sinks.save_embeddings(spark.createDataFrame([(1, [1.0])], "vertex bigint, vector array<double>"), "replaced_vectors")
+    second = sinks.save_embeddings(spark.createDataFrame([(2, [2.0])], "vertex bigint, vector array<double>"), "replaced_vectors")
+    assert spark.table("replaced_vectors").dtypes == [("vertex", "bigint"), ("vector", "array<double>")]
+    assert [r["vertex"] for r in first.collect()] == [1]
+    assert [r["vertex"] for r in second.collect()] == [r["vertex"] for r in spark.table("replaced_vectors").collect()] == [2]

@@ -48,6 +48,7 @@ CASES = {
     "top_degree_vertices": (jobs.top_degree_vertices_job, jobs.TOP_DEGREE_VERTICES_SQL),
     "edge_quality_report": (jobs.edge_quality_report_job, jobs.EDGE_QUALITY_REPORT_SQL),
     "dangling_edges": (jobs.dangling_edges_job, jobs.DANGLING_EDGES_SQL),
+    "trainable_partitions": (jobs.trainable_partitions_job, jobs.TRAINABLE_PARTITIONS_SQL),
     "walk_starts": (jobs.walk_starts_job, jobs.WALK_STARTS_SQL),
     "transition_probs": (jobs.transition_probs_job, jobs.TRANSITION_PROBS_SQL),
     "stream_vertex_degrees": (streams.stream_vertex_degrees_job, jobs.VERTEX_DEGREES_SQL),

@@ -143,3 +143,16 @@ def test_walks_on_co_partitioned_adjacency(spark, monkeypatch):
     monkeypatch.setattr(walks, "TINY_ADJ_ROWS", 0)
     big = sorted((r["start"], r["walk_no"], tuple(r["path"])) for r in walks.random_walks(e, 6, 3, 2.0, 0.5, 8).collect())
     assert small == big
+
+
+def test_hub_neighbours_are_dealt_by_chunk_before_numbering(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        adj, _ = walks.indexed_adjacency(internal(spark, BARBELL))
+        plan = adj._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    window = plan[plan.index("Window [row_number()") :]
+    above_join = window[: window.index("SortMergeJoin")]
+    assert "Exchange hashpartitioning(level" in above_join and "chunk" in above_join.split("Exchange", 1)[1].split("\n")[0]
