@@ -14,10 +14,13 @@ its line separator.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import struct
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +38,10 @@ CLOSING_MAGIC = struct.pack("<I", 0x8F92EAB1)
 HAS_CHECKSUMS = 0x80
 ARCHIVE_TOKENS = 4_000_000
 BATCH_CHARS = 500_000
+#: A word with the white space before it.  Python counts the separators 1C to 1F as white space, tokenizers don't.
+PIECE = re.compile(r"\s*[\S\x1c-\x1f]+|\s+")
+#: Characters of the words whose ids a task remembers.
+KNOWN_CHARS = 4_000_000
 
 
 def pack_archive(frames: list[bytes]) -> bytes:
@@ -72,13 +79,61 @@ def _pack_documents(part: int, number: int, ids: list[int | None], tokens: list[
     return pack_archive([head.tobytes()] + [t.astype(f"<u{width}").tobytes() for t in tokens])
 
 
+def splits_before_spaces(tokenizer_json: str) -> bool:
+    """Whether no token of this tokenizer can reach from a word into the white space after it.
+
+    True for byte-level vocabularies with the usual word pattern, which puts
+    white space only at the start of a token.
+    """
+    spec = json.loads(tokenizer_json)
+    before = spec.get("pre_tokenizer") or {}
+    plain = not (spec.get("normalizer") or spec.get("truncation") or spec.get("padding") or spec["model"].get("dropout"))
+    by_word = before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space", True)
+    apart = all(
+        not (t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(r"\s", t["content"])) for t in spec.get("added_tokens", [])
+    )
+    return plain and by_word and apart
+
+
+def text_encoder(tokenizer_json: str, end_id: int) -> Callable[[list[str]], list[np.ndarray]]:
+    """A function from texts to their ids, each closed by ``end_id``.
+
+    Where the tokenizer allows it, every word is encoded once and its ids are
+    remembered, as most words of a text were seen before.
+    """
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    end = array("I", [end_id]).tobytes()
+
+    def encode(texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    if not splits_before_spaces(tokenizer_json):
+        return lambda texts: [np.frombuffer(ids + end, np.uint32) for ids in encode(texts)]
+    known, chars = {}, 0
+
+    def by_piece(texts: list[str]) -> list[np.ndarray]:
+        nonlocal chars
+        if chars > KNOWN_CHARS:
+            known.clear()
+            chars = 0
+        pieces = [PIECE.findall(t) for t in texts]
+        new = list(set().union(*pieces).difference(known))
+        known.update(zip(new, encode(new)))
+        chars += sum(map(len, new))
+        return [np.frombuffer(b"".join(map(known.__getitem__, own)) + end, np.uint32) for own in pieces]
+
+    return by_piece
+
+
 def _encoder(tokenizer_json: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        width = 2 if max(tokenizer.get_vocab_size(), end_id) <= 0xFFFF else 4
+        encode = text_encoder(tokenizer_json, end_id)
+        width = 2 if max(Tokenizer.from_str(tokenizer_json).get_vocab_size(), end_id) <= 0xFFFF else 4
         part, number, ids, tokens, held = TaskContext.get().partitionId(), 0, [], [], 0
 
         def archive() -> pa.RecordBatch:
@@ -98,10 +153,10 @@ def _encoder(tokenizer_json: str, end_id: int):
                 yield docs, own
 
         for docs, own in texts():
-            for doc, encoded in zip(docs, tokenizer.encode_batch_fast(own, add_special_tokens=False)):
+            for doc, encoded in zip(docs, encode(own)):
                 ids.append(doc)
-                tokens.append(np.array(encoded.ids + [end_id], np.uint32))
-                held += len(tokens[-1])
+                tokens.append(encoded)
+                held += len(encoded)
                 if held >= ARCHIVE_TOKENS:
                     yield archive()
                     number, ids, tokens, held = number + 1, [], [], 0

@@ -11,7 +11,7 @@ from graphvec.llm.chats import format_chats
 from graphvec.llm.language import document_languages_job, fit_languages, predict_languages
 from graphvec.llm.mixing import mix_documents, words_taken
 from graphvec.llm.secrets import fit_finding_filter, scan_secrets, secret_candidates
-from graphvec.llm.tokens import Archive, CLOSING_MAGIC, pack_archive, read_tokens, write_token_archives
+from graphvec.llm.tokens import Archive, CLOSING_MAGIC, pack_archive, read_tokens, splits_before_spaces, text_encoder, write_token_archives
 
 
 def test_mix_meets_targets(docs):
@@ -33,6 +33,18 @@ def test_mix_meets_targets(docs):
     assert words_taken(table.limit(0)).count() == 0
 
 
+def test_words_encode_as_in_their_text():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        spec = f.read()
+    assert splits_before_spaces(spec)
+    assert not splits_before_spaces(spec.replace('"add_prefix_space":false', '"add_prefix_space":true').replace('"add_prefix_space": false', '"add_prefix_space": true'))
+    rng = random.Random(8)
+    parts = [" ", " ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u2009", "\u200b", "a", "b", "'s", "1", "!", "é", "中", "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(5000)]
+    expected = [e.ids + [0] for e in Tokenizer.from_str(spec).encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in text_encoder(spec, 0)(texts)] == expected
+
+
 def test_archives_round_trip(spark, docs, tmp_path):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(file)
