@@ -6,7 +6,9 @@ every micro-batch's changed keys into a keyed table through ``foreachBatch``.
 
 The keyed table is stored as versioned snapshots under ``{sink}/v=<batch>``:
 a batch reads the previous version, replaces the changed keys and writes its
-own version, and a small ``_latest`` marker names the newest complete one.
+own version, and then adds its number to the list of complete ones in
+``{sink}/published``.  Nothing in that list is ever replaced, so a stop at any
+moment leaves the last complete version in place.
 A batch re-run after a failure overwrites its own version from the same
 input, so restarts from the checkpoint neither lose nor double-apply changes.
 No watermark is set: the contracts apply rows however late, so the state
@@ -17,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,10 +40,15 @@ class KeyedTable:
 
     def _latest(self) -> int | None:
         try:
-            rows = self.spark.read.text(f"{self.path}/_latest").collect()
-        except Exception:
-            return None
-        return int(rows[0][0]) if rows else None
+            published = self.spark.read.schema("version bigint").parquet(f"{self.path}/published")
+        except AnalysisException as e:
+            if e.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+        return published.agg(F.max("version")).first()[0]
+
+    def _publish(self, version: int) -> None:
+        self.spark.range(version, version + 1, 1, 1).toDF("version").write.mode("append").parquet(f"{self.path}/published")
 
     def read(self) -> DataFrame:
         v = self._latest()
@@ -60,9 +68,7 @@ class KeyedTable:
         kept = cur.join(changed.distinct(), self.keys, "left_anti")
         nxt = kept.unionByName(upserts.select(*cur.columns))
         nxt.write.mode("overwrite").parquet(f"{self.path}/v={batch_id:012d}")
-        self.spark.createDataFrame([(str(batch_id),)], "value string").coalesce(1).write.mode("overwrite").text(
-            f"{self.path}/_latest"
-        )
+        self._publish(batch_id)
 
 
 def file_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -6,6 +6,8 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from graphvec.operators.structure import degrees
 from graphvec.sources.edge_log import current_edges
@@ -56,6 +58,24 @@ def test_current_edges_stream_incremental_and_restart(spark):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, batch.collect()))
 
 
+def test_stop_before_publishing_loses_nothing(spark, monkeypatch):
+    base = tempfile.mkdtemp(prefix="stream-stop-")
+    e_dir, root = os.path.join(base, "edges"), os.path.join(base, "state")
+    land(spark, e_dir, "part-000.parquet", [edge(1, 1, 2), edge(2, 2, 3)], SCHEMA)
+    streams.stream_vertex_degrees(spark, e_dir, root=root)
+    land(spark, e_dir, "part-001.parquet", [edge(3, 3, 4)], SCHEMA)
+
+    def stop(table, version):
+        raise RuntimeError("stopped between writing and publishing")
+
+    with monkeypatch.context() as m:
+        m.setattr(streams.KeyedTable, "_publish", stop)
+        with pytest.raises(StreamingQueryException):
+            streams.stream_vertex_degrees(spark, e_dir, root=root)
+    out = streams.stream_vertex_degrees(spark, e_dir, root=root)
+    assert {r["id"]: r["degree"] for r in out.collect()} == {1: 1, 2: 2, 3: 2, 4: 1}
+
+
 def test_vertex_degrees_stream_counts_once(spark):
     base = tempfile.mkdtemp(prefix="stream-deg-")
     e_dir, root = os.path.join(base, "edges"), os.path.join(base, "state")
