@@ -9,6 +9,7 @@ as views under their names) and the test suite compares the two.
 from __future__ import annotations
 
 import datetime as dt
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -540,9 +541,9 @@ def level_cut_share_job(spark: SparkSession, folder: str) -> DataFrame:
     e = _edges(spark, folder).where(F.col("src") != F.col("dst"))
     g = scratch.write(e.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct(), "g1")
     rv = _t(spark, folder, "region_vectors").dropDuplicates(["level", "vertex"]).select("level", "vertex", "region")
-    levels = [r["level"] for r in rv.select("level").distinct().orderBy("level").collect()]
+    levels = {r["level"] for r in rv.select("level").distinct().collect()}
     out = []
-    for lvl in levels:
+    for lvl in takewhile(levels.__contains__, count(1)):
         lab = rv.where(F.col("level") == lvl).select("vertex", "region")
         t = structure.triplets(g, lab).withColumn("cut", ~F.col("src_region").eqNullSafe(F.col("dst_region")))
         t = scratch.write(t.select("src", "dst", "cut"), f"level-{lvl}")
