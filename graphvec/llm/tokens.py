@@ -18,6 +18,8 @@ import json
 import os
 import re
 import struct
+import sys
+import types
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
@@ -40,8 +42,10 @@ ARCHIVE_TOKENS = 4_000_000
 BATCH_CHARS = 500_000
 #: A word with the white space before it.  Python counts the separators 1C to 1F as white space, tokenizers don't.
 PIECE = re.compile(r"\s*[\S\x1c-\x1f]+|\s+")
-#: Characters of the words whose ids a task remembers.
-KNOWN_CHARS = 4_000_000
+#: Characters of the words whose ids a Python worker remembers (about 200 MB with the ids).
+KNOWN_CHARS = 8_000_000
+#: Words given to the tokenizer at once.  Its results take much more room than the ids kept of them.
+WORDS_AT_ONCE = 64
 
 
 def pack_archive(frames: list[bytes]) -> bytes:
@@ -111,29 +115,48 @@ def text_encoder(tokenizer_json: str, end_id: int) -> Callable[[list[str]], list
 
     if not splits_before_spaces(tokenizer_json):
         return lambda texts: [np.frombuffer(ids + end, np.uint32) for ids in encode(texts)]
-    known, chars = {}, 0
+    known, older, chars = {}, {}, 0
 
     def by_piece(texts: list[str]) -> list[np.ndarray]:
-        nonlocal chars
-        if chars > KNOWN_CHARS:
-            known.clear()
-            chars = 0
+        nonlocal known, older, chars
+        if chars > KNOWN_CHARS // 2:  # words not seen since the last change are forgotten
+            known, older, chars = {}, known, 0
         pieces = [PIECE.findall(t) for t in texts]
-        new = list(set().union(*pieces).difference(known))
-        known.update(zip(new, encode(new)))
-        chars += sum(map(len, new))
+        missing = set().union(*pieces).difference(known)
+        seen = missing & older.keys()
+        new = list(missing - seen)
+        for i in range(0, len(new), WORDS_AT_ONCE):
+            words = new[i : i + WORDS_AT_ONCE]
+            known.update(zip(words, encode(words)))
+        known.update((word, older[word]) for word in seen)
+        chars += sum(map(len, missing))
         return [np.frombuffer(b"".join(map(known.__getitem__, own)) + end, np.uint32) for own in pieces]
 
     return by_piece
 
 
+def worker_encoder(tokenizer_json: str, end_id: int) -> tuple[Callable[[list[str]], list[np.ndarray]], int]:
+    """The text encoder of this Python worker, and the bytes that an id needs.
+
+    A worker runs many tasks, so it loads the vocabulary once and remembers the
+    words of earlier tasks.  Spark ships this module's functions anew with each
+    task.  What is to outlast a task is therefore held in a module of its own.
+    It holds one encoder, the last one asked for.
+    """
+    from tokenizers import Tokenizer
+
+    state = sys.modules.setdefault("graphvec_worker_encoder", types.ModuleType("graphvec_worker_encoder"))
+    if getattr(state, "key", None) != (tokenizer_json, end_id):
+        width = 2 if max(Tokenizer.from_str(tokenizer_json).get_vocab_size(), end_id) <= 0xFFFF else 4
+        state.encoder = text_encoder(tokenizer_json, end_id), width
+        state.key = tokenizer_json, end_id
+    return state.encoder
+
+
 def _encoder(tokenizer_json: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        encode = text_encoder(tokenizer_json, end_id)
-        width = 2 if max(Tokenizer.from_str(tokenizer_json).get_vocab_size(), end_id) <= 0xFFFF else 4
+        encode, width = worker_encoder(tokenizer_json, end_id)
         part, number, ids, tokens, held = TaskContext.get().partitionId(), 0, [], [], 0
 
         def archive() -> pa.RecordBatch:

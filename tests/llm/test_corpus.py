@@ -11,6 +11,7 @@ from graphvec.llm.chats import format_chats
 from graphvec.llm.language import document_languages_job, fit_languages, predict_languages
 from graphvec.llm.mixing import mix_documents, words_taken
 from graphvec.llm.secrets import fit_finding_filter, scan_secrets, secret_candidates
+from graphvec.llm import tokens
 from graphvec.llm.tokens import Archive, CLOSING_MAGIC, pack_archive, read_tokens, splits_before_spaces, text_encoder, write_token_archives
 
 
@@ -33,7 +34,7 @@ def test_mix_meets_targets(docs):
     assert words_taken(table.limit(0)).count() == 0
 
 
-def test_words_encode_as_in_their_text():
+def test_words_encode_as_in_their_text(monkeypatch):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         spec = f.read()
     assert splits_before_spaces(spec)
@@ -43,6 +44,18 @@ def test_words_encode_as_in_their_text():
     texts = ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(5000)]
     expected = [e.ids + [0] for e in Tokenizer.from_str(spec).encode_batch(texts, add_special_tokens=False)]
     assert [ids.tolist() for ids in text_encoder(spec, 0)(texts)] == expected
+    monkeypatch.setattr(tokens, "KNOWN_CHARS", 900)  # words are forgotten and met again
+    encode = text_encoder(spec, 0)
+    assert [ids.tolist() for i in range(0, len(texts), 50) for ids in encode(texts[i : i + 50])] == expected
+
+
+def test_worker_keeps_its_encoder_until_another_is_asked_for():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        spec = f.read()
+    first = tokens.worker_encoder(spec, 0)
+    assert tokens.worker_encoder(spec, 0) is first
+    encode, width = tokens.worker_encoder(spec, 70_000)
+    assert width == 4 and encode([""])[0].tolist() == [70_000]
 
 
 def test_archives_round_trip(spark, docs, tmp_path):
