@@ -74,6 +74,9 @@ def rmat_embed_run(runs: DataFrame, scratch: Scratch | None = None, previews: di
 
     The run table holds submitted parameter sets (a handful of rows), so it
     is read to the driver; each run is then a distributed job of its own.
+    Tables are saved in the order of ``run_id``, so where runs name the same
+    table, it holds the last one's vectors.
+
     Returns ``(run_id, vertex, vector)`` over all valid runs.
     """
     spark = runs.sparkSession
@@ -86,15 +89,17 @@ def rmat_embed_run(runs: DataFrame, scratch: Scratch | None = None, previews: di
         sc = scratch.child(f"run-{row['run_id']}")
         edges = sc.write(rmat_edges(spark, row["num_vertices"], row["num_edges"], row["seed"]), "rmat")
         emb = sc.write(embed_graph(graph_from_edges(edges), params, sc), "embedding")
-        table = row["output_table"].strip() if row["output_table"] is not None else None
-        emb = save_embeddings(emb, table)
         if previews is not None:
             previews[row["run_id"]] = preview(emb)
-        return emb.select(F.lit(row["run_id"]).cast("long").alias("run_id"), "vertex", "vector")
+        return emb
 
     # Runs are independent jobs; a few at a time keep the cluster busy between small stages.
+    outs = []
     with ThreadPoolExecutor(max_workers=max(1, parallel_runs)) as pool:
-        outs = list(pool.map(one, rows))
+        for row, emb in zip(rows, pool.map(one, rows)):
+            if row["output_table"] is not None:
+                save_embeddings(emb, row["output_table"].strip())
+            outs.append(emb.select(F.lit(row["run_id"]).cast("long").alias("run_id"), "vertex", "vector"))
     if not outs:
         return spark.createDataFrame([], "run_id bigint, vertex bigint, vector array<double>")
     out = outs[0]

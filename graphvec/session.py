@@ -61,7 +61,3 @@ class Scratch:
         p = self.path(name)
         df.write.mode("overwrite").parquet(p)
         return self.spark.read.parquet(p)
-
-
-def active_session(df: DataFrame) -> SparkSession:
-    return df.sparkSession

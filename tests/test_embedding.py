@@ -4,12 +4,14 @@ import math
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from graphvec.operators import embed, walks
 from graphvec.operators.structure import graph_from_edges
 from graphvec.plans.embedding import EmbedParams, embed_graph, one_region_embedding
 from graphvec.plans.preview import format_double, preview
+from graphvec.plans.runs import rmat_embed_run
 from graphvec.sources import sinks
 
 
@@ -113,3 +115,23 @@ def test_saving_replaces_the_schema_and_keeps_each_run_apart(spark):
     assert spark.table("replaced_vectors").dtypes == [("vertex", "bigint"), ("vector", "array<double>")]
     assert [r["vertex"] for r in first.collect()] == [1]
     assert [r["vertex"] for r in second.collect()] == [r["vertex"] for r in spark.table("replaced_vectors").collect()] == [2]
+
+
+def test_runs_that_name_one_table_keep_their_own_vectors(spark):
+    cols = ("run_id bigint, num_vertices int, num_edges bigint, num_parts int, dim int, walk_length int, "
+            "walks_per_vertex int, max_walks_per_part int, p double, q double, vertex_limit int, min_dim int, "
+            "min_count int, directed boolean, mode string, zero_narrow_level boolean, seed bigint, output_table string")
+    run = [16, 60, 1, 4, 3, 2, None, 1.0, 1.0, 100, 1]
+    rows = [(1, *run, 1, False, "single", False, 7, "runs_shared"), (2, *run, 10_000, False, "single", False, 7, "runs_shared")]
+    got = rmat_embed_run(spark.createDataFrame(rows, cols)).collect()
+    learned, unlearned = ({r["vertex"]: r["vector"] for r in got if r["run_id"] == i} for i in (1, 2))
+    assert learned.keys() == unlearned.keys() and len(got) == 2 * len(learned)
+    assert any(any(v) for v in learned.values())
+    assert all(v == [0.0] * 4 for v in unlearned.values())
+    assert {r["vertex"]: r["vector"] for r in spark.table("runs_shared").collect()} == unlearned
+
+
+def test_edge_cap_must_be_positive():
+    EmbedParams(edge_cap=3).validate()
+    with pytest.raises(ValueError, match="edge_cap"):
+        EmbedParams(edge_cap=0).validate()
