@@ -1,14 +1,16 @@
 """Secret scan: find key-like strings and drop false positives with a forest.
 
-Every long run of key characters that holds a digit is a candidate.  A random
-forest trained on labelled findings then judges it by its length, how often the
-kind of character changes, how much of it the dictionary covers, and by the
-path and the words around it.
+Every long run of key characters is a candidate.  An equals sign ends it, so the
+name in ``name=value`` is no part of the value, but closing ``=`` padding is.  A
+random forest trained on labelled findings then judges it by its length, how
+often the kind of character changes, how much of it the dictionary covers, and
+by the path and the words around it.
 """
 
 from __future__ import annotations
 
 import re
+import warnings
 import zlib
 from collections.abc import Iterator
 
@@ -20,14 +22,19 @@ from pyspark.sql import functions as F
 
 from graphvec.session import Scratch
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
-DIGIT = re.compile("[0-9]")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
+ASSIGNED = re.compile(r"[=:]\s*[\"']?$")
+ASSIGNS = re.compile(r"[\"']?\s*[=:]")
 CONTEXT_CHARS = 40
 CONTEXT_BUCKETS = 16
 WORD = re.compile(r"[^\W\d_]{2,}")
 #: Short letter sequences that ordinary words in several languages are made of.
 WORD_PARTS = frozenset("an ar as at de el en er es ha he in is it le nd on or ou ra re st te th ti to".split())
 SCHEMA = "doc_id long, at int, secret string, features array<double>"
+#: Place in the features that tells whether the candidate is a name with a value after it.
+IS_NAME = 5
+#: Characters of a cell in which findings and candidates are compared.
+CELL_CHARS = 4096
 
 
 def _kind(c: str) -> int:
@@ -50,8 +57,8 @@ def candidate_features(candidate: str, before: str, after: str, path: str | None
         around[_bucket(word)] = 1.0
     for word in WORD.findall(after.lower())[:1]:
         around[CONTEXT_BUCKETS + _bucket(word)] = 1.0
-    assigned = bool(re.search(r"[=:]\s*[\"']?$", before))
-    return own + [float(assigned), float(_bucket(path or ""))] + around
+    assignment = [float(bool(ASSIGNED.search(before))), float(bool(ASSIGNS.match(after)))]
+    return own + assignment + [float(_bucket(path or ""))] + around
 
 
 def secret_candidates(docs: DataFrame, path_col: str = "source") -> DataFrame:
@@ -63,8 +70,6 @@ def secret_candidates(docs: DataFrame, path_col: str = "source") -> DataFrame:
             for doc, text, path in zip(b.column(0).to_pylist(), b.column(1), b.column(2).to_pylist()):
                 text = text.as_py() or ""
                 for m in CANDIDATE.finditer(text):
-                    if not DIGIT.search(m[0]):
-                        continue
                     before, after = text[max(0, m.start() - CONTEXT_CHARS) : m.start()], text[m.end() : m.end() + CONTEXT_CHARS]
                     rows.append((doc, m.start(), m[0], candidate_features(m[0], before, after, path)))
             columns = list(zip(*rows)) or [[]] * 4
@@ -74,17 +79,47 @@ def secret_candidates(docs: DataFrame, path_col: str = "source") -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text", F.col(path_col).cast("string")).mapInArrow(run, SCHEMA)
 
 
+def _cells(at, end):
+    return F.explode(F.sequence(F.floor(at / CELL_CHARS), F.floor((end - 1) / CELL_CHARS)))
+
+
+def label_candidates(candidates: DataFrame, findings: DataFrame) -> DataFrame:
+    """``candidates`` that a finding ``(doc_id, low, high, label)`` overlaps, with ``low`` and the highest ``label``.
+
+    A finding may start before the secret, such as at its name or a quotation
+    mark.  A name whose value is in the same finding gets no label from it.
+    """
+    end = F.col("at") + F.length("secret")
+    own = candidates.withColumn("end", end).withColumn("cell", _cells(F.col("at"), F.col("end")))
+    told = findings.withColumn("cell", _cells(F.col("low"), F.col("high")))
+    is_name = (F.col("features")[IS_NAME] == 1) & (F.col("high") > F.col("end") + 1)
+    pairs = own.join(told, ["doc_id", "cell"]).where((F.col("at") < F.col("high")) & (F.col("low") < F.col("end")) & ~is_name)
+    return pairs.groupBy("doc_id", "at", "features").agg(F.collect_set("low").alias("low"), F.max("label").alias("label"))
+
+
 def fit_finding_filter(docs: DataFrame, findings: DataFrame, max_findings: int = 20_000, trees: int = 20, seed: int = 5) -> RandomForestClassificationModel:
-    """Train on the labelled ``findings``: ``(doc_id, at, is_secret)``, of which about ``max_findings`` are used."""
+    """Train on the labelled ``findings``: ``(doc_id, at, is_secret)``, of which about ``max_findings`` are used.
+
+    ``n_chars``, if there, is the length of a finding; else it is the character
+    at ``at``.  A warning tells how many findings overlap no candidate.
+    """
     scratch = Scratch(docs.sparkSession, "secrets")
-    known = findings.where("is_secret is not null").select("doc_id", "at", F.col("is_secret").cast("double").alias("label")).distinct()
-    known = scratch.write(known, "findings")
+    n_chars = F.greatest(F.coalesce("n_chars", F.lit(1)), F.lit(1)) if "n_chars" in findings.columns else F.lit(1)
+    known = findings.where("is_secret is not null").select(
+        "doc_id", F.col("at").alias("low"), (F.col("at") + n_chars).alias("high"), F.col("is_secret").cast("double").alias("label")
+    )
+    known = scratch.write(known.distinct(), "findings")
     n = known.count()
     if not n:
         raise ValueError("there are no labelled findings to learn from")
-    share = F.pmod(F.xxhash64("doc_id", "at"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, max_findings / n))
-    rows = secret_candidates(docs).join(known.where(share), ["doc_id", "at"]).select("features", "label")
-    rows = scratch.write(rows, "training").withColumn("features", array_to_vector("features"))
+    share = F.pmod(F.xxhash64("doc_id", "low"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, max_findings / n))
+    used = known.where(share)
+    rows = scratch.write(label_candidates(secret_candidates(docs), used), "training")
+    met = rows.select("doc_id", F.explode("low").alias("low")).distinct().count()
+    lost = used.select("doc_id", "low").distinct().count() - met
+    if lost:
+        warnings.warn(f"{lost} of {lost + met} labelled findings overlap no candidate and teach nothing", stacklevel=2)
+    rows = rows.select(array_to_vector("features").alias("features"), "label")
     return RandomForestClassifier(numTrees=trees, maxDepth=6, seed=seed).fit(rows)
 
 

@@ -115,3 +115,25 @@ def test_secrets_are_told_from_other_long_strings(docs):
     findings = secret_candidates(table.where("doc_id < 60")).select("doc_id", "at", (F.col("doc_id") % 2 == 1).alias("is_secret"))
     found = scan_secrets(table, fit_finding_filter(table, findings)).collect()
     assert {r["doc_id"] for r in found} == {i for i in range(80) if i % 2}
+
+
+def test_values_of_unquoted_assignments_are_candidates(docs):
+    # Credentials made up for the test.
+    key, letters = "0123456789abcdef" * 2 + "01234567", "qWzXvKpLmRtYbNcGhJdF"
+    texts = [f"token={key}", f"AWS_SECRET_ACCESS_KEY={key}", f"export PASSPHRASE={letters}==", f"?a=1&key={letters}&b"]
+    got = {(r["doc_id"], r["secret"]) for r in secret_candidates(docs([(i, t, None) for i, t in enumerate(texts)])).collect()}
+    assert got == {(0, key), (1, "AWS_SECRET_ACCESS_KEY"), (1, key), (2, letters + "=="), (3, letters)}
+
+
+def test_findings_that_start_at_the_name_teach_the_value(docs):
+    rng = random.Random(9)
+    # Credentials made up for the test: letters only, in unquoted assignments.
+    secret = lambda: "".join(rng.choice("qwxzvkjpQWXZVKJP") for _ in range(32))
+    rows = [(i, f"x DEPLOYMENT_ACCESS_TOKEN={secret()} y" if i % 2 else "the internationalization/standardization guide", "a") for i in range(80)]
+    table = docs(rows)
+    told = table.where("doc_id < 60").select(
+        "doc_id", F.when(F.col("doc_id") % 2 == 1, 2).otherwise(4).alias("at"), F.when(F.col("doc_id") % 2 == 1, 56).otherwise(40).alias("n_chars"),
+        (F.col("doc_id") % 2 == 1).alias("is_secret"),
+    )
+    found = scan_secrets(table, fit_finding_filter(table, told)).where("at = 26 and n_chars = 32").collect()
+    assert {r["doc_id"] for r in found} == {i for i in range(80) if i % 2}
