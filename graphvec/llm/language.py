@@ -32,6 +32,8 @@ _WEIGHTS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
 STEADY_CHARS = 1000
 #: Length of the passages that may each be in another language of an accepted text.
 PASSAGE_CHARS = 64
+#: Least spread of the excess of texts in one language: a character's cost varies by about this much.
+LEAST_SPREAD = 2.0
 
 
 def letter_table() -> np.ndarray:
@@ -173,15 +175,38 @@ def _chunks(texts: list[str]) -> Iterator[tuple[int, int]]:
         yield low, len(texts)
 
 
-def _excess(cost: np.ndarray, length: np.ndarray, usual: float) -> np.ndarray:
+def _excess(cost: np.ndarray, length: np.ndarray, usual: float | np.ndarray) -> np.ndarray:
     """How far a cost lies above the usual one, in units that suit the text's length."""
     return (cost - usual) / np.sqrt(1 / np.maximum(length, 1) + 1 / STEADY_CHARS)
 
 
+def _middle(cost: np.ndarray, length: np.ndarray) -> float:
+    """The cost that half of all characters do not exceed."""
+    order = np.argsort(cost)
+    share = np.cumsum(length[order])
+    return float(cost[order][np.searchsorted(share, share[-1] / 2)])
+
+
+def calibrate(cost: np.ndarray, length: np.ndarray, own: np.ndarray, n_languages: int, slack: float) -> tuple[np.ndarray, np.ndarray]:
+    """Usual cost and largest accepted excess of each language, from texts of the languages ``own``.
+
+    Both come from medians, so a minority of texts with a wrong label, in
+    another language or of garbage, does not move them.
+    """
+    usual = np.full(n_languages, _middle(cost, length))
+    limit = np.full(n_languages, slack * LEAST_SPREAD)
+    for k in np.unique(own):
+        c, n = cost[own == k], length[own == k]
+        usual[k] = max(usual[k], _middle(c, n))
+        away = np.abs(_excess(c, n, _middle(c, n)))
+        limit[k] = slack * max(LEAST_SPREAD, 1.4826 * float(np.quantile(away, 0.5, method="lower")))
+    return usual, limit
+
+
 class LanguageIdentifier:
-    """Models with their calibrated limit; ``predict`` works on lists of texts."""
+    """Models with the usual cost and the limit of each language; ``predict`` works on lists of texts."""
 
-    def __init__(self, models: LanguageModels | None, usual: float = 0.0, limit: float = 0.0):
+    def __init__(self, models: LanguageModels | None, usual: np.ndarray | None = None, limit: np.ndarray | None = None):
         self.models, self.usual, self.limit = models, usual, limit
 
     def predict(self, texts: list[str | None], table: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -198,19 +223,19 @@ class LanguageIdentifier:
             best = cost.argmin(axis=1)
             least = cost[np.arange(len(cost)), best]
             odds = np.exp((least[:, None] - cost) * np.minimum(length, 50)[:, None]).sum(axis=1)
-            excess = _excess(mixed, length, self.usual)
-            fits = np.clip(self.limit / np.maximum(excess, 1e-9), 0, 1)
+            excess, limit = _excess(mixed, length, self.usual[best]), self.limit[best]
+            fits = np.clip(limit / np.maximum(excess, 1e-9), 0, 1)
             names += [self.models.languages[b] if n else UNKNOWN for b, n in zip(best, length)]
             scores.append(np.where(length > 0, fits / odds, 0.0))
-            accepted.append((length > 0) & (excess <= self.limit))
+            accepted.append((length > 0) & (excess <= limit))
         return names, np.concatenate(scores), np.concatenate(accepted)
 
 
-def fit_languages(labelled: DataFrame, docs_per_language: int = 500, slack: float = 2.0, seed: int = 7) -> LanguageIdentifier:
+def fit_languages(labelled: DataFrame, docs_per_language: int = 500, slack: float = 10.0, seed: int = 7) -> LanguageIdentifier:
     """Fit on about ``docs_per_language`` whole texts of each ``lang`` in ``(doc_id, text, lang)``.
 
-    A hash of the row picks them, and a fifth of them calibrate the limit:
-    ``slack`` times the largest excess among them is still accepted.  Each line
+    A hash of the row picks them, and a fifth of them calibrate the limits: an
+    excess of ``slack`` times its usual spread is still accepted.  Each line
     counts once, and lines that stand under several languages, such as licence
     notices, teach nothing.  Nor do rows with a null language or no letter.
     """
@@ -255,14 +280,17 @@ def fit_languages(labelled: DataFrame, docs_per_language: int = 500, slack: floa
             texts = b.column(0).to_pylist()
             for low, high in _chunks(texts):
                 _, mixed, length = models.cross_entropies(texts[low:high], table)
-                yield pa.RecordBatch.from_arrays([pa.array(mixed), pa.array(length)], names=["cost", "length"])
+                yield pa.RecordBatch.from_arrays([pa.array(mixed), pa.array(length), b.column(1).slice(low, high - low)], names=["cost", "length", "lang"])
 
-    seen = sample.where("check").select("text").mapInArrow(measure, "cost double, length long").collect()
+    known = sample.where(F.col("lang").isin(models.languages)).select("text", "lang", "check")
+    seen = known.where("check").select("text", "lang").mapInArrow(measure, "cost double, length long, lang string").where("length > 0").collect()
     if not seen:
-        seen = sample.select("text").mapInArrow(measure, "cost double, length long").collect()
+        seen = known.select("text", "lang").mapInArrow(measure, "cost double, length long, lang string").where("length > 0").collect()
+    if not seen:
+        return LanguageIdentifier(None)
     cost, length = np.array([r["cost"] for r in seen]), np.array([r["length"] for r in seen])
-    usual = float(np.average(cost, weights=length))
-    return LanguageIdentifier(models, usual, slack * max(1.0, float(_excess(cost, length, usual).max())))
+    own = np.array([models.languages.index(r["lang"]) for r in seen])
+    return LanguageIdentifier(models, *calibrate(cost, length, own, len(models.languages), slack))
 
 
 def predict_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:

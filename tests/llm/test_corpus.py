@@ -95,6 +95,26 @@ def test_texts_without_letters_and_foreign_scripts_are_rejected(spark, data_dir)
     assert {r["lang_pred"] for r in predict_languages(rows, untaught).collect()} == {"und"}
 
 
+def test_mislabelled_texts_do_not_widen_the_limit(spark, data_dir):
+    known = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    rng = random.Random(6)
+    # Texts made up for the test: words of invented languages and of random letters, labelled as English.
+    parts = [a + b + c for a in "hjklmnprstvzw" for b in ("aa", "ii", "uo", "yö", "ää", "u", "ő") for c in ("", "k", "sz", "lt", "j", "v")]
+
+    def foreign():
+        own = rng.sample(parts, 60)
+        return " ".join("".join(rng.choices(own, k=rng.randrange(2, 5))) for _ in range(80))
+
+    def garbage():
+        return " ".join("".join(rng.choices("bcdfghjklmnpqrstvwxz", k=rng.randrange(3, 9))) for _ in range(80))
+
+    wrong = spark.createDataFrame([(-i, (foreign if i % 2 else garbage)(), "en") for i in range(1, 9)], "doc_id long, text string, lang string")
+    models = fit_languages(known.unionByName(wrong))
+    fresh = spark.createDataFrame([(i, (foreign if i % 2 else garbage)()) for i in range(20)], "doc_id long, text string")
+    assert predict_languages(fresh, models).where("accepted").count() == 0
+    assert predict_languages(known, models).where("not accepted and text rlike '[a-z]'").count() == 0
+
+
 def test_only_longest_conversations_are_formatted(spark):
     # Chat turns made up for the test.
     turns = [("user", "hi"), ("assistant", "hello"), ("user", "bye")]
