@@ -92,3 +92,18 @@ def test_approx_distinct_and_quantiles(spark):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(deg) if x == d]
             assert min(abs(rk - target) for rk in ranks) <= 0.01 * n
+
+
+def test_recall_holds_with_many_hash_bits(spark):
+    rng = np.random.default_rng(3)
+    centres = rng.standard_normal((1024, 16))
+    x = np.repeat(centres, 8, axis=0) + 0.35 * rng.standard_normal((8192, 16))
+    df = spark.createDataFrame([(i, None, v.tolist()) for i, v in enumerate(x)], "vertex long, region long, vector array<double>")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    cos = unit @ unit.T
+    np.fill_diagonal(cos, -1)
+    best = np.argpartition(-cos, 5, axis=1)[:, :5]
+    exact = {(i, int(j)) for i, row in enumerate(best) for j in row}
+    # 8192 vectors in buckets of 8: 10 hash bits.
+    got = {(r["vertex"], r["neighbor"]) for r in similarity.approx_nearest_neighbors(df, k=5, bucket_size=8).collect()}
+    assert len(got & exact) >= 0.9 * len(exact), len(got & exact) / len(exact)
