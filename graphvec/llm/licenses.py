@@ -1,10 +1,12 @@
 """Licence notices in texts, by phrases and by an exact set-similarity join.
 
 Short statements are found as phrases.  Longer notices are found as templates:
-a block of text matches if it contains a given share of a template's words.
+a text matches if a window of it, not much longer than the template, contains a
+given share of the template's words.  A join finds the texts that hold as many
+of them anywhere, and only these are searched window by window.
 The join follows Chaudhuri, Ganti and Kaushik (ICDE 2006) and Xiao et al.,
 "Efficient similarity joins for near duplicate detection" (WWW 2008).  Words
-are ordered by how many blocks hold them, rarest first; two sets that overlap
+are ordered by how many texts hold them, rarest first; two sets that overlap
 enough must share one of their first words, at places that leave enough words
 behind it.  Only DataFrame functions are used.
 """
@@ -51,36 +53,46 @@ def _words(text: str):
 
 
 def template_matches(docs: DataFrame, templates: dict[str, str] = TEMPLATES, containment: float = 0.8) -> DataFrame:
-    """``(text_key, labels, containment)`` of the texts with a block that matches a template.
+    """``(text_key, found, containment)`` of the texts with a window that matches a template.
 
-    Blocks are paragraphs, parted by blank lines.  A block matches if it holds
+    Windows are half as long again as the template and start every quarter of
+    its length, so each notice lies whole in one.  A window matches if it holds
     at least ``containment`` of the template's distinct words.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "licenses")
     own = spark.createDataFrame(list(templates.items()), "label string, text string")
-    own = own.select("label", F.array_distinct(_words("text")).alias("words"))
+    own = own.select("label", F.array_distinct(_words("text")).alias("words"), F.ceil(F.size(_words("text")) / 4).cast("int").alias("step"))
     vocabulary = sorted({w for r in own.select("words").collect() for w in r["words"]})
-    blocks = docs.select(F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", r"\n[ \t\r]*\n")).alias("block", "body"))
-    words = F.split(F.translate("body", UPPER, LOWER), GAP + "+")
-    held = scratch.write(
-        blocks.select("text_key", "block", F.array_intersect(words, F.array(*[F.lit(w) for w in vocabulary])).alias("words")), "blocks"
-    )
+    texts = docs.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("text_key"), "text")
+    words = F.split(F.translate("text", UPPER, LOWER), GAP + "+")
+    held = scratch.write(texts.select("text_key", F.array_intersect(words, F.array(*[F.lit(w) for w in vocabulary])).alias("words")), "held")
     counts = {r["word"]: r["n"] for r in held.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect()}
     order = F.array(*[F.lit(w) for w in sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))])
     need = F.ceil(F.size("words") * containment - 1e-9)
-    ranked = own.select("label", F.array_intersect(order, "words").alias("t"), need.alias("need"))
+    ranked = own.select("label", "step", F.array_intersect(order, "words").alias("t"), need.alias("need"))
     least = min((math.ceil(len(r["t"]) * containment - 1e-9) for r in ranked.collect()), default=1)
-    sets = held.where(F.size("words") >= least).select("text_key", "block", F.array_intersect(order, "words").alias("b"))
-    first_t = ranked.select("label", "t", "need", F.posexplode(F.slice("t", F.lit(1), (F.size("t") - F.col("need") + 1).cast("int"))).alias("i", "word"))
-    first_b = sets.select("text_key", "block", "b", F.posexplode(F.slice("b", F.lit(1), F.size("b") - least + 1)).alias("k", "word"))
+    sets = held.where(F.size("words") >= least).select("text_key", F.array_intersect(order, "words").alias("b"))
+    first_t = ranked.select("label", "step", "t", "need", F.posexplode(F.slice("t", F.lit(1), (F.size("t") - F.col("need") + 1).cast("int"))).alias("i", "word"))
+    first_b = sets.select("text_key", "b", F.posexplode(F.slice("b", F.lit(1), F.size("b") - least + 1)).alias("k", "word"))
     room = F.least(F.size("t") - F.col("i"), F.size("b") - F.col("k"))
     pairs = first_b.join(first_t, "word").where((F.size("b") >= F.col("need")) & (room >= F.col("need")))
     shared = F.size(F.array_intersect("b", "t"))
+    asked = pairs.where(shared >= F.col("need")).groupBy("text_key").agg(F.collect_set(F.struct("label", "t", "need", "step")).alias("asked"))
+    asked = scratch.write(asked, "asked")
+    near = texts.join(asked.select("text_key"), "text_key", "left_semi").groupBy("text_key").agg(F.min("text").alias("text"))
+    near = near.select("text_key", F.explode(F.array(words)).alias("words")).join(asked, "text_key")
+
+    def most(a):
+        starts = F.sequence(F.lit(1), F.size("words"), a["step"])
+        return F.array_max(F.transform(starts, lambda i: F.size(F.array_intersect(a["t"], F.slice("words", i, a["step"] * 6)))))
+
+    best = F.transform("asked", lambda a: F.struct(a["label"].alias("label"), a["need"].alias("need"), F.size(a["t"]).alias("n"), most(a).alias("held")))
     return (
-        pairs.where(shared >= F.col("need"))
+        near.select("text_key", F.explode(best).alias("m"))
+        .where("m.held >= m.need")
         .groupBy("text_key")
-        .agg(F.collect_set("label").alias("found"), F.max(shared / F.size("t")).alias("containment"))
+        .agg(F.collect_set("m.label").alias("found"), F.max(F.col("m.held") / F.col("m.n")).alias("containment"))
     )
 
 

@@ -82,3 +82,12 @@ def test_licence_phrases_and_notices(docs):
     assert (got[2]["n_base"], got[2]["base_labels"], got[2]["labels"]) == (0, "", "mit") and 0.8 <= got[2]["score"] < 1
     assert (got[3]["n_words"], got[3]["first_word"], got[3]["labels"], got[3]["score"]) == (0, None, "", 0.0)
     assert (got[4]["first_word"], got[4]["labels"]) == (2, "gpl")
+
+
+def test_notices_match_across_blank_lines_but_not_by_scattered_words(docs):
+    notice = TEMPLATES["bsd"].split()
+    spaced = "\n\n".join(" ".join(notice[i : i + 5]) for i in range(0, len(notice), 5))
+    scattered = " ".join(w + " filler" * 30 for w in TEMPLATES["mpl"].split())
+    rows = [(1, "intro " * 33 + spaced + " end" * 50, None), (2, scattered, None), (3, TEMPLATES["mpl"], None), (4, None, None)]
+    got = {r["doc_id"]: r["labels"] for r in license_notices(docs(rows)).collect()}
+    assert got == {1: "bsd", 2: "", 3: "mpl", 4: ""}
