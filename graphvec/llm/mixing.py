@@ -212,13 +212,15 @@ def mix_documents(docs: DataFrame, block_words: int = 64, seed: int = 11) -> Dat
     mix = draw_mix(docs, block_words, seed)
     spans = (
         mix.pieces().where("block is not null").join(mix.slots.select("sid", "block", "use"), ["sid", "block"])
-        .groupBy("doc_id", "text_key", "copy", "size", "use")
+        .groupBy("doc_id", "text_key", "copy", "sid", "size", "use")
         .agg(F.sort_array(F.collect_list(F.struct("low", "high"))).alias("spans"), F.sum(F.col("high") - F.col("low")).alias("n"))
     )
-    spans = spans.select(*[F.col(c).alias(f"__{c}") for c in ("doc_id", "text_key", "copy", "size", "use", "spans", "n")])
+    spans = spans.join(F.broadcast(mix.sources.select("sid", "source")), "sid")
+    spans = spans.select(*[F.col(c).alias(f"__{c}") for c in ("doc_id", "text_key", "copy", "source", "size", "use", "spans", "n")])
     keyed = docs.withColumn("__id", F.col("doc_id").cast("long")).withColumn("__key", F.xxhash64("text"))
-    keyed = keyed.withColumn("__nth", F.row_number().over(Window.partitionBy("__id", "__key").orderBy("source")))
+    keyed = keyed.withColumn("__nth", F.row_number().over(Window.partitionBy("__id", "__key", "source").orderBy("__id")))
     same = F.col("__id").eqNullSafe(F.col("__doc_id")) & (F.col("__key") == F.col("__text_key")) & (F.col("__nth") == F.col("__copy"))
+    same = same & F.col("source").eqNullSafe(F.col("__source"))
     words = F.regexp_extract_all("text", F.lit(WORD_AND_GAP), F.lit(0))
     part = F.array_join(F.flatten(F.transform("__spans", lambda s: F.slice("__words", (s["low"] + 1).cast("int"), (s["high"] - s["low"]).cast("int")))), "")
     taken = keyed.join(spans, same).withColumn("__words", F.when(F.col("__n") < F.col("__size"), words))

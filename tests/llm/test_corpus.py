@@ -34,6 +34,16 @@ def test_mix_meets_targets(docs):
     assert words_taken(table.limit(0)).count() == 0
 
 
+def test_one_document_under_two_sources_is_mixed_from_both(docs):
+    table = docs([(1, "w " * 300, "a"), (1, "w " * 300, "b"), (1, "w " * 300, None)])
+    taken, mixed = {}, {}
+    for r in words_taken(table, block_words=16).collect():
+        taken[r["source"]] = r["taken"]
+    for r in mix_documents(table, block_words=16).collect():
+        mixed[r["source"]] = mixed.get(r["source"], 0) + len(r["text"].split())
+    assert mixed == {s: n for s, n in taken.items() if n} and len(mixed) > 1
+
+
 def test_words_encode_as_in_their_text(monkeypatch):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         spec = f.read()
