@@ -10,20 +10,17 @@ prev, cur, deg)``; paths are not carried from step to step but written once
 per step and assembled at the end, so the data moved is linear in the walk
 length.  Neighbours are looked up in an *indexed adjacency*
 ``(level, src, idx, dst)``: a uniform draw picks ``idx`` and one equi-join
-finds the neighbour, so no neighbour list is ever held in a row and a hub is
-spread over as many tasks as its edges need.  Biased steps use rejection
-sampling (a uniform proposal accepted with probability ``w / w_max``), which
-is exact and needs only a join on the pair ``(prev, candidate)`` to test
-adjacency.  Each step is written to the shared checkpoint folder, so the plan
-never grows and a lost executor costs one step.
+finds the neighbour, so a hub is spread over as many tasks as its edges need.
+Biased steps first draw the kind of the next vertex and then its place among
+those of its kind.  Where they are is worked out once for each edge, so any p and
+q take the same two joins a step.  Each step is written to the shared checkpoint
+folder, so the plan never grows and a lost executor costs one step.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -129,13 +126,62 @@ def sample_step(walkers: DataFrame, adj: DataFrame, p: float, q: float, seed: in
     return step_walkers(walkers, adj, p, q, seed, step, small_adjacency=small_adjacency)
 
 
-def _propose(walkers: DataFrame, adj: DataFrame, seed: int, step: int, attempt, small: bool = False) -> DataFrame:
-    idx = F.floor(uniform(seed, "step", "level", "start", "walk_no", F.lit(step), attempt) * F.col("deg")).cast("long")
-    w = walkers.withColumn("idx", F.least(idx, F.col("deg") - 1))
+def _take(walkers: DataFrame, adj: DataFrame, small: bool = False) -> DataFrame:
+    """Look up the neighbour ``idx`` of every walker's vertex."""
     a = adj.select("level", F.col("src").alias("cur"), "idx", F.col("dst").alias("next"), "deg_dst")
     # The adjacency is the static side of every step: broadcast it when its size is checked small,
     # so the walkers, which grow with the data, are never the side shipped to every task.
-    return w.join(F.broadcast(a) if small else a, ["level", "cur", "idx"]).drop("idx")
+    return walkers.join(F.broadcast(a) if small else a, ["level", "cur", "idx"]).drop("idx")
+
+
+def shared_places(adj: DataFrame) -> DataFrame:
+    """``(level, prev, cur, common, back)``: where in ``cur``'s neighbour list a biased step needs to look.
+
+    ``common`` has the places of the neighbours that ``prev`` has too, and
+    ``back`` that of ``prev`` itself, null if no edge leads back.  Each edge is
+    checked from the end with fewer neighbours, so a hub's list is never read
+    for each of its edges.
+    """
+    out = adj.select("level", F.col("src").alias("v"), F.col("dst").alias("x"), F.col("idx").cast("long").alias("at"))
+    deg = adj.groupBy("level", F.col("src").alias("prev")).agg(F.count("*").alias("deg_prev"))
+    steps = adj.select("level", F.col("src").alias("prev"), F.col("dst").alias("cur"), "deg_dst").join(deg, ["level", "prev"])
+    from_prev = F.col("deg_prev") <= F.col("deg_dst")
+    ends = steps.select(
+        "level", "prev", "cur", from_prev.alias("from_prev"),
+        F.when(from_prev, F.col("prev")).otherwise(F.col("cur")).alias("v"),
+        F.when(from_prev, F.col("cur")).otherwise(F.col("prev")).alias("other"),
+    )
+    met = ends.join(out, ["level", "v"]).join(out.select("level", F.col("v").alias("other"), "x", F.col("at").alias("other_at")), ["level", "other", "x"])
+    place = F.when(F.col("from_prev"), F.col("other_at")).otherwise(F.col("at"))
+    common = met.groupBy("level", "prev", "cur").agg(F.array_sort(F.collect_list(place)).alias("common"))
+    back = out.select("level", F.col("v").alias("cur"), F.col("x").alias("prev"), F.col("at").alias("back"))
+    return (
+        steps.select("level", "prev", "cur")
+        .join(common, ["level", "prev", "cur"], "left")
+        .join(back, ["level", "prev", "cur"], "left")
+        .withColumn("common", F.coalesce("common", F.array().cast("array<long>")))
+    )
+
+
+def _biased_place(p: float, q: float, kind: Column, own: Column) -> Column:
+    """The place of the next vertex, from two uniform draws: one for its kind, one within the kind."""
+    n_common, has_back = F.size("common"), F.col("back").isNotNull()
+    n_outward = F.col("deg") - n_common - has_back.cast("long")
+    w_back, w_common = F.when(has_back, F.lit(1.0 / p)).otherwise(0.0), n_common.cast("double")
+    drawn = kind * (w_back + w_common + n_outward / F.lit(float(q)))
+
+    def within(n: Column) -> Column:
+        return F.least(F.floor(own * n), n - 1).cast("long")
+
+    # Counting up past every place that is taken gives the n-th of the places left.
+    taken = F.array_sort(F.when(has_back, F.array_append("common", F.col("back"))).otherwise(F.col("common")))
+    outward = F.aggregate(taken, within(n_outward), lambda at, x: F.when(x <= at, at + 1).otherwise(at))
+    nothing_else = (n_common == 0) & (n_outward == 0)
+    return (
+        F.when(has_back & ((drawn < w_back) | nothing_else), F.col("back"))
+        .when((n_common > 0) & ((drawn < w_back + w_common) | (n_outward == 0)), F.try_element_at("common", (within(n_common) + 1).cast("int")))
+        .otherwise(outward)
+    )
 
 
 _STEP_COLS = {"prev", "cur", "deg", "next", "deg_dst", "attempt", "idx", "_adj"}
@@ -158,67 +204,26 @@ def step_walkers(
     q: float,
     seed: int,
     step: int,
-    scratch: Scratch | None = None,
-    proposals: int | None = None,
+    shared: DataFrame | None = None,
     small_adjacency: bool | None = None,
 ) -> DataFrame:
     """Move every walker one hop: uniform on the first hop or when ``p = q = 1``, else node2vec-biased.
 
     ``step`` is the 1-based position of the vertex being drawn.  Walkers at
     a vertex without usable edges are dropped.  Returns walkers with
-    ``prev = cur`` and ``cur = next``.
+    ``prev = cur`` and ``cur = next``.  ``shared`` is :func:`shared_places` of
+    ``adj``, for callers that take many steps.
     """
     live = walkers.where(F.col("deg") > 0)
     small = adj.count() <= BROADCAST_ADJ_ROWS if small_adjacency is None else small_adjacency
-    uniform_only = (p == 1.0 and q == 1.0)
-    if uniform_only:
-        return _advance(_propose(live, adj, seed, step, F.lit(0), small))
-    first = live.where(F.col("prev").isNull())
-    rest = live.where(F.col("prev").isNotNull())
-    moved_first = _advance(_propose(first, adj, seed, step, F.lit(0), small))
-    weights = (1.0 / p, 1.0, 1.0 / q)
-    w_max, w_min = max(weights), min(weights)
-    accept_min = w_min / w_max
-    if proposals:
-        k = proposals
-    elif accept_min < 1:
-        k = max(1, min(32, math.ceil(math.log(0.05) / math.log(1.0 - accept_min))))
-    else:
-        k = 1
-    pairs = adj.select("level", F.col("src").alias("prev"), F.col("dst").alias("next"), F.lit(True).alias("_adj"))
-    pending = rest
-    base = 0
-    moved = [moved_first]
-    scratch = scratch or Scratch(walkers.sparkSession, "walk")
-    for _round in range(10_000):
-        prop = pending.select("*", F.explode(F.sequence(F.lit(base), F.lit(base + k - 1))).alias("attempt"))
-        prop = _propose(prop, adj, seed, step, F.col("attempt"), small)
-        prop = prop.join(F.broadcast(pairs) if small else pairs, ["level", "prev", "next"], "left")
-        w = (
-            F.when(F.col("next") == F.col("prev"), F.lit(1.0 / p))
-            .when(F.col("_adj").isNotNull(), F.lit(1.0))
-            .otherwise(F.lit(1.0 / q))
-        )
-        acc = uniform(seed, "accept", "level", "start", "walk_no", F.lit(step), "attempt") * F.lit(w_max) < w
-        chosen = (
-            prop.where(acc)
-            .groupBy(*WALKER_KEY)
-            .agg(F.min_by(F.struct("next", "deg_dst"), F.col("attempt")).alias("c"))
-            .select(*WALKER_KEY, "c.next", "c.deg_dst")
-        )
-        # One table per round: walkers with their accepted move, or none yet.
-        result = scratch.write(pending.join(chosen, WALKER_KEY, "left"), f"step{step}-round{_round}")
-        moved.append(_advance(result.where(F.col("next").isNotNull())))
-        pending = result.where(F.col("next").isNull()).drop("next", "deg_dst")
-        if pending.limit(1).count() == 0:
-            break
-        base += k
-    else:
-        raise RuntimeError("rejection sampling did not finish")
-    out = moved[0]
-    for m in moved[1:]:
-        out = out.unionByName(m)
-    return out
+    keys = ("level", "start", "walk_no", F.lit(step))
+    own = uniform(seed, "step", *keys, F.lit(0))
+    place = F.least(F.floor(own * F.col("deg")).cast("long"), F.col("deg") - 1)
+    if p == 1.0 and q == 1.0:
+        return _advance(_take(live.withColumn("idx", place), adj, small))
+    known = live.join(shared_places(adj) if shared is None else shared, ["level", "prev", "cur"], "left")
+    biased = F.when(F.col("prev").isNull(), place).otherwise(_biased_place(p, q, uniform(seed, "kind", *keys), own))
+    return _advance(_take(known.withColumn("idx", biased).drop("common", "back"), adj, small))
 
 
 def assemble_walks(steps_root: str, spark, walk_length: int) -> DataFrame:
@@ -285,8 +290,9 @@ def random_walks(
         root = scratch.path("steps")
         walkers = walk_starts(deg, walks_per_vertex).withColumn("seg", F.array("start")).withColumn("base", F.lit(1))
         chunk = 0
+        shared = None if p == q == 1.0 else scratch.write(shared_places(adj), "shared")
         for s in range(2, walk_length + 1):
-            walkers = step_walkers(walkers, adj, p, q, seed, s, scratch, small_adjacency=small)
+            walkers = step_walkers(walkers, adj, p, q, seed, s, shared, small)
             if (s - 1) % STEPS_PER_WRITE == 0 or s == walk_length:
                 walkers.write.parquet(f"{root}/c={chunk}")
                 walkers = (

@@ -741,7 +741,7 @@ def first_step_job(spark: SparkSession, folder: str) -> DataFrame:
     adj, deg = walks.indexed_adjacency(_internal(spark, folder))
     adj = scratch.write(adj, "adjacency")
     w = walks.walk_starts(scratch.write(deg, "degrees"), 20)
-    moved = walks.step_walkers(w, adj, 1.0, 1.0, SEED, 2, scratch)
+    moved = walks.step_walkers(w, adj, 1.0, 1.0, SEED, 2)
     return moved.select("region", "start", "walk_no", F.array("prev", "cur").alias("path"))
 
 

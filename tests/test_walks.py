@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from graphvec.operators import walks
@@ -60,22 +61,30 @@ def test_transition_probs_barbell(spark):
     assert all(math.isclose(v, 1.0) for v in sums.values())
 
 
-def test_biased_step_frequencies_match_probabilities(spark):
-    """Many walkers on the edge 1 -> 3 of the barbell: next-step counts within 5 standard errors."""
-    e = internal(spark, BARBELL)
+@pytest.mark.parametrize("p, q", [(2.0, 0.5), (1.0, 1.0), (1000.0, 1.0), (1e17, 1e17), (1e-17, 1.0), (1.0, 1e-17)])
+def test_step_frequencies_match_probabilities(spark, p, q):
+    """Many walkers on every step of a graph with triangles and a tail: next-step counts within 5 standard errors."""
+    e = internal(spark, BARBELL + [(6, 7), (7, 8), (1, 6)])
     adj, deg = walks.indexed_adjacency(e)
-    n = 20000
-    walkers = spark.range(n).select(
-        F.lit(1).alias("level"), F.lit(None).cast("long").alias("region"), F.lit(1).cast("long").alias("start"),
-        F.col("id").cast("int").alias("walk_no"), F.lit(1).cast("long").alias("prev"), F.lit(3).cast("long").alias("cur"),
-        F.lit(3).cast("long").alias("deg"),
-    )
-    moved = walks.step_walkers(walkers, adj, 2.0, 0.5, seed=4, step=3)
-    counts = Counter(r["cur"] for r in moved.collect())
-    assert sum(counts.values()) == n
-    for nxt, prob in {1: 1 / 7, 2: 2 / 7, 4: 4 / 7}.items():
-        se = math.sqrt(n * prob * (1 - prob))
-        assert abs(counts[nxt] - n * prob) < 5 * se
+    n = 4000
+    at = adj.select("level", F.lit(None).cast("long").alias("region"), F.col("src").alias("start"), F.col("src").alias("prev"),
+                    F.col("dst").alias("cur"), F.col("deg_dst").alias("deg"))
+    walkers = at.withColumn("walk_no", F.explode(F.sequence(F.col("cur") + 100, F.col("cur") + 100 * n, F.lit(100))))
+    counts = {(r["prev"], r["cur"], r["next"]): r["count"] for r in walks.step_walkers(walkers, adj, p, q, seed=4, step=3)
+              .groupBy(F.col("start").alias("prev"), F.col("prev").alias("cur"), F.col("cur").alias("next")).count().collect()}
+    probs = {(r["prev"], r["cur"], r["next"]): r["prob"] for r in walks.transition_probs(e, p, q).collect()}
+    assert counts.keys() <= probs.keys() and sum(counts.values()) == n * e.count()
+    for step, prob in probs.items():
+        assert abs(counts.get(step, 0) - n * prob) <= 5 * math.sqrt(n * prob * (1 - prob)) + 1e-6
+
+
+def test_directed_steps_may_have_no_way_back(spark):
+    arcs = [(1, 2), (2, 3), (1, 3), (3, 4), (3, 1), (4, 1)]
+    e = spark.createDataFrame([(1, None, a, b) for a, b in arcs], "level int, region long, src long, dst long")
+    w = walks.random_walks(e, 6, 30, 0.5, 2.0, 3).collect()
+    assert len(w) == 120 and all(set(zip(r["path"], r["path"][1:])) <= set(arcs) for r in w)
+    wanted = {(r["prev"], r["cur"], r["next"]) for r in walks.transition_probs(e, 0.5, 2.0).collect()}
+    assert {s for r in w for s in zip(r["path"], r["path"][1:], r["path"][2:])} == wanted
 
 
 def test_small_p_raises_return_rate(spark):
