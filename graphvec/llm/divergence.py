@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from graphvec.llm.terms import LETTERS, term_table, terms_of
+from graphvec.llm.terms import HELD_TERMS, LETTERS, document_counts, term_table, terms_of
 from graphvec.session import Scratch
 from graphvec.sources.tables import read_table
 
@@ -35,8 +35,7 @@ SHARD_TERMS = 250_000
 TERMS_AT_ONCE = 4_000_000
 #: A longer term is known by its SHA-256 in the broadcast table.
 KEY_BYTES = 32
-#: Distinct terms or slots that a task holds before it hands on its counts.
-HELD_TERMS = 1_000_000
+#: Slots that a task holds before it hands on its counts.
 HELD_SLOTS = 8_000_000
 #: Terms whose shares are compared between all sources of a language at once.
 BLOCK_TERMS = 4096
@@ -114,28 +113,8 @@ def hashes_of(keys: list[bytes]) -> np.ndarray:
 
 def frequent_terms(docs: DataFrame, min_docs: int) -> DataFrame:
     """``(lang, term)`` of the terms in at least ``min_docs`` documents of their language."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n = defaultdict(Counter), 0
-
-        def counts() -> Iterator[pa.RecordBatch]:
-            for lang, own in held.items():
-                columns = [pa.array([lang] * len(own), pa.string()), pa.array(list(own), pa.binary()), pa.array(list(own.values()), pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, names=["lang", "term", "n"])
-
-        for b in batches:
-            for lang, text in zip(b.column(0).to_pylist(), b.column(2)):
-                own = held[lang]
-                n -= len(own)
-                own.update(set().union(*terms_of(text.as_py(), TERMS)))
-                n += len(own)
-                if n > HELD_TERMS:
-                    yield from counts()
-                    held, n = defaultdict(Counter), 0
-        yield from counts()
-
-    found = docs.mapInArrow(run, "lang string, term binary, n long")
-    return found.groupBy("lang", "term").agg(F.sum("n").alias("n")).where(F.col("n") >= min_docs).select("lang", "term")
+    counts = document_counts(docs.select("lang", "text"), TERMS)
+    return counts.where(F.col("n") >= min_docs).select(F.col("kind").alias("lang"), "term")
 
 
 def term_shards(kept: DataFrame) -> DataFrame:
@@ -149,8 +128,10 @@ def term_shards(kept: DataFrame) -> DataFrame:
         return own.append_column("terms", columns[0]).append_column("hash", columns[1])
 
     n = kept.groupBy("lang").agg(F.ceil(F.count("*") / SHARD_TERMS).cast("int").alias("shards"))
-    keyed = kept.withColumn("shard_hash", F.xxhash64(stored_key(F.col("term"))))
-    dealt = keyed.join(n, "lang").select("lang", F.pmod("shard_hash", "shards").cast("int").alias("shard"), "shards", "term")
+    keyed = kept.withColumn("hash", F.xxhash64(stored_key(F.col("term")))).select("*", part_of("hash"))
+    # Joined in parts, so that a large language's shards are not built in one task.
+    dealt = keyed.join(n.select("*", every_part()), ["lang", "part"])
+    dealt = dealt.select("lang", F.pmod("hash", "shards").cast("int").alias("shard"), "shards", "term")
     return dealt.groupBy("lang", "shard").applyInArrow(build, "lang string, shard int, shards int, terms array<binary>, hash binary")
 
 

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -293,34 +294,43 @@ def fit_languages(labelled: DataFrame, docs_per_language: int = 500, slack: floa
     return LanguageIdentifier(models, *calibrate(cost, length, own, len(models.languages), slack))
 
 
-def predict_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
+def predict_languages(docs: DataFrame, identifier: LanguageIdentifier, names: tuple[str, str, str] = ("lang_pred", "score", "accepted")) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` and ``accepted``, from ``text`` alone.
 
     A null text or one without letters gets ``und``, score 0, and is not
-    accepted.  Columns of ``docs`` with these names are replaced.
+    accepted.  Columns of ``docs`` with these names are replaced; ``names`` gives
+    the new ones other names.
     """
-    columns = [c for c in docs.columns if c not in ("lang_pred", "score", "accepted")]
-    shared = docs.sparkSession.sparkContext.broadcast(identifier)
+    columns = [c for c in docs.columns if c not in names]
+    # As bytes that hold the classes too, so that workers need not have this package.
+    shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(identifier))
     at = columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = letter_table()
+        table, identifier = letter_table(), cloudpickle.loads(shared.value)
         for b in batches:
-            names, scores, accepted = shared.value.predict(b.column(at).to_pylist(), table)
+            found, scores, accepted = identifier.predict(b.column(at).to_pylist(), table)
             yield pa.RecordBatch.from_arrays(
-                [*b.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(accepted, pa.bool_())],
-                names=[*columns, "lang_pred", "score", "accepted"],
+                [*b.columns, pa.array(found, pa.string()), pa.array(scores, pa.float64()), pa.array(accepted, pa.bool_())],
+                names=[*columns, *names],
             )
 
     rows = docs.select(*[F.col(f"`{c}`") for c in columns])
-    schema = T.StructType([*rows.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("accepted", T.BooleanType())])
-    return rows.mapInArrow(run, schema)
+    types = (T.StringType(), T.DoubleType(), T.BooleanType())
+    return rows.mapInArrow(run, T.StructType([*rows.schema.fields, *map(T.StructField, names, types)]))
 
 
 def drop_unknown_languages(docs: DataFrame, docs_per_language: int = 500) -> DataFrame:
-    """The rows of ``docs`` whose text is in a language that their ``lang`` column teaches."""
-    found = predict_languages(docs, fit_languages(docs, docs_per_language))
-    return found.where("accepted").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The rows of ``docs`` whose text is in a language that their ``lang`` column teaches.
+
+    If it teaches none, no language is known to be foreign, and all rows stay.
+    """
+    identifier = fit_languages(docs, docs_per_language)
+    if identifier.models is None:
+        return docs
+    own = "_" * max(map(len, docs.columns))  # longer than any name, so no column of docs is replaced
+    found = predict_languages(docs, identifier, (f"{own}lang", f"{own}score", f"{own}accepted"))
+    return found.where(f"{own}accepted").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def held_out():
