@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphvec.operators import audit, components, embed, merge, partition, similarity, structure, walks
-from graphvec.plans.embedding import EmbedParams, embed_graph, embed_level, one_region_embedding
+from graphvec.plans.embedding import EmbedParams, embed_graph, embed_level, one_region_embedding, predict_links
 from graphvec.plans.preview import preview
+from graphvec.plans.refresh import refresh_region_vectors
 from graphvec.plans.runs import rmat_embed_run, validate_run_params
 from graphvec.session import Scratch
 from graphvec.sources import commerce, edge_list, edge_log
@@ -25,11 +26,14 @@ from graphvec.sources.tables import level_one_labels, read_table
 
 SEED = 42
 SNAPSHOT_CUTOFF = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+# Pairs that first linked from here on are held out to test the vectors of the earlier graph.
+HOLD_OUT_FROM = dt.datetime(2026, 3, 23, tzinfo=dt.timezone.utc)
 # Default table names written by the jobs that must leave a table behind.
 EMBEDDINGS_TABLE = "graph_embeddings"
 MERGED_TABLE = "merged_embeddings"
 MERGED_REJECTS_TABLE = "merged_embedding_rejects"
 RUN_PREVIEWS_TABLE = "embed_run_previews"
+REFRESHED_TABLE = "refreshed_region_vectors"
 CURRENT_EDGES_TABLE = "current_edges"
 EDGE_LIST_TABLE = "edge_list_edges"
 EDGE_LIST_REJECTS_TABLE = "edge_list_rejects"
@@ -825,6 +829,42 @@ def embed_graph_job(spark: SparkSession, folder: str, table: str = EMBEDDINGS_TA
     return save_embeddings(embed_graph(g, params), table)
 
 
+def embedding_link_prediction_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per level, how well vectors of the earlier edges foresee the links of the last days."""
+    before, after = edge_log.pairs_before_and_after(_t(spark, folder, "graph_edges"), HOLD_OUT_FROM)
+    g = structure.graph_from_edges(before, "a", "b", _t(spark, folder, "graph_vertices").select("vertex_id"))
+    return predict_links(g, after, EmbedParams(seed=SEED))
+
+
+#: Which stored regions changed since their training, and so which vertices get new vectors.
+RETRAINED_VERTICES_SQL = """
+WITH m AS (SELECT DISTINCT level, vertex, region, trained_at FROM region_vectors),
+t AS (SELECT level, region, min(trained_at) AS trained_at FROM m GROUP BY ALL),
+d AS (SELECT edge_id, min(removed_at) AS removed_at FROM edge_removals GROUP BY edge_id),
+e AS (SELECT DISTINCT edge_id, least(src, dst) AS a, greatest(src, dst) AS b, loaded_at FROM graph_edges
+      WHERE src IS NOT NULL AND dst IS NOT NULL AND src <> dst),
+p AS (SELECT DISTINCT a, b FROM e),
+h AS (SELECT p.a, p.b, x.level, x.region FROM p JOIN m x ON x.vertex = p.a
+      JOIN m y ON y.vertex = p.b AND y.level = x.level AND y.region IS NOT DISTINCT FROM x.region
+      QUALIFY row_number() OVER (PARTITION BY p.a, p.b ORDER BY x.level) = 1),
+s AS (SELECT h.level, h.region, h.a, h.b,
+             bool_or(e.loaded_at <= t.trained_at AND (d.removed_at IS NULL OR d.removed_at > t.trained_at)) AS before,
+             bool_or(d.removed_at IS NULL) AS now
+      FROM e JOIN h USING (a, b) LEFT JOIN d USING (edge_id)
+      JOIN t ON t.level = h.level AND t.region IS NOT DISTINCT FROM h.region GROUP BY ALL),
+c AS (SELECT DISTINCT s.level, s.region FROM s JOIN level_specs l USING (level) WHERE before <> now AND NOT l.is_zero)
+SELECT m.level, m.vertex, m.region, c.level IS NOT NULL AS retrained
+FROM m LEFT JOIN c ON c.level = m.level AND c.region IS NOT DISTINCT FROM m.region
+"""
+
+
+def refresh_region_vectors_job(spark: SparkSession, folder: str, table: str = REFRESHED_TABLE) -> DataFrame:
+    """The stored vectors with those of changed regions trained anew, written to ``table``."""
+    fresh = refresh_region_vectors(_t(spark, folder, "graph_edges"), _t(spark, folder, "edge_removals"),
+                                   _t(spark, folder, "region_vectors"), _specs(spark, folder), EmbedParams(seed=SEED))
+    return overwrite_table(fresh, table)
+
+
 def embed_parts_by_basket_job(spark: SparkSession, folder: str) -> DataFrame:
     """A vector per part from the co-purchase graph, one region."""
     e = commerce.copurchase_graph(_t(spark, folder, "lineitem"))

@@ -98,3 +98,11 @@ def graph_from_log(graph_edges: DataFrame, graph_vertices: DataFrame | None = No
     if graph_vertices is not None:
         ends = ends.union(graph_vertices.select(F.col("vertex_id").cast("long").alias("id")))
     return Graph(vertices=ends.where(F.col("id").isNotNull()).distinct(), edges=edges)
+
+
+def pairs_before_and_after(graph_edges: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Undirected pairs ``(a, b)``, ``a < b``, that first linked before ``cutoff``, and those that did later."""
+    ends = graph_edges.where("src is not null and dst is not null and src <> dst")
+    pairs = ends.groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).agg(F.min("created_at").alias("first"))
+    late = F.col("first") >= F.lit(cutoff).cast("timestamp")
+    return pairs.where(~late).select("a", "b"), pairs.where(late).select("a", "b")
