@@ -14,7 +14,7 @@ from itertools import count, takewhile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphvec.operators import audit, components, embed, merge, partition, similarity, structure, walks
+from graphvec.operators import audit, components, embed, evaluation, merge, partition, similarity, structure, walks
 from graphvec.plans.embedding import EmbedParams, embed_graph, embed_level, one_region_embedding, predict_links
 from graphvec.plans.preview import preview
 from graphvec.plans.refresh import refresh_region_vectors
@@ -708,8 +708,37 @@ def group_cohesion_job(spark: SparkSession, folder: str) -> DataFrame:
     return similarity.group_cohesion(_stored_vectors(spark, folder), _t(spark, folder, "graph_vertices"))
 
 
+#: The same assignment by comparing every pair of a vertex and a profile.
+INFER_GROUPS_SQL = """
+WITH s AS (SELECT dim FROM level_specs WHERE level = 1),
+u AS (SELECT DISTINCT vertex, region, vector FROM region_vectors, s
+      WHERE level = 1 AND len(vector) = dim AND len(list_filter(vector, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+        AND len(list_filter(vector, lambda x: x <> 0)) > 0),
+e AS (SELECT u.region, v.group_id, unnest(u.vector) AS x, generate_subscripts(u.vector, 1) AS i
+      FROM u JOIN graph_vertices v ON v.vertex_id = u.vertex WHERE v.group_id IS NOT NULL),
+m AS (SELECT region, group_id, i, avg(x) AS x FROM e GROUP BY ALL),
+p AS (SELECT region, group_id, list(x ORDER BY i) AS mean FROM m GROUP BY ALL HAVING sum(abs(x)) > 0),
+c AS (SELECT v.vertex_id, p.group_id, round(list_cosine_similarity(u.vector, p.mean), 9) AS cosine
+      FROM graph_vertices v JOIN u ON u.vertex = v.vertex_id JOIN p ON p.region IS NOT DISTINCT FROM u.region WHERE v.group_id IS NULL),
+b AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY vertex_id ORDER BY cosine DESC, group_id) = 1)
+SELECT v.vertex_id, b.group_id, b.cosine FROM graph_vertices v LEFT JOIN b USING (vertex_id) WHERE v.group_id IS NULL
+"""
+
+
+def infer_groups_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The closest declared group of every vertex without one, by level-1 vectors."""
+    return similarity.infer_groups(_stored_vectors(spark, folder), _t(spark, folder, "graph_vertices"))
+
+
 # ---------------------------------------------------------------- partitioning
 
+def region_balance_job(spark: SparkSession, folder: str, num_parts: int = 5) -> DataFrame:
+    """How unequal the regions of each level of a fresh partitioning are."""
+    g = edge_log.graph_from_log(_t(spark, folder, "graph_edges"), _t(spark, folder, "graph_vertices"))
+    h = partition.partition_hierarchy(g, num_parts=num_parts, dim=128, vertex_limit=10, min_dim=10, seed=SEED)
+    return evaluation.region_balance(h.members)
+
+
 def sample_seeds_job(spark: SparkSession, folder: str) -> DataFrame:
     """Five random region seeds from the graph's vertices."""
     v = edge_log.all_vertices(_t(spark, folder, "graph_edges"), _t(spark, folder, "graph_vertices"))
@@ -775,6 +804,11 @@ def random_walks_job(spark: SparkSession, folder: str) -> DataFrame:
     return _default_walks(spark, folder).select("region", "start", "walk_no", "path")
 
 
+def walk_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What 1 to 20 default walks per vertex visit of each level-1 region."""
+    return evaluation.walk_coverage(_default_walks(spark, folder), _internal(spark, folder), _labels(spark, folder), 20)
+
+
 def directed_random_walks_job(spark: SparkSession, folder: str) -> DataFrame:
     """Directed region-confined walks; dead ends are dropped."""
     w = walks.random_walks(_directed_internal(spark, folder), 20, 20, 1.0, 1.0, SEED)
