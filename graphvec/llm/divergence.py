@@ -274,7 +274,8 @@ def source_divergence(docs: DataFrame, min_docs: int = 30, top_terms: int = 50)
     lang, source, text = (F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text"))
     texts = docs.select(lang, source, text.cast("binary").alias("text"))
 
-    shards = scratch.write(term_shards(frequent_terms(texts, min_docs)).withColumn("id", F.monotonically_increasing_id()), "shards")
+    kept = scratch.write(frequent_terms(texts, min_docs), "terms")
+    shards = scratch.write(term_shards(kept).withColumn("id", F.monotonically_increasing_id()), "shards")
     sizes = shards.select("id", "lang", "shard", F.size("terms").alias("size"))
     passes, room = [], 0
     for row in sizes.collect():
