@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from graphvec.operators import audit, components, embed, evaluation, merge, partition, similarity, structure, walks
 from graphvec.plans.embedding import EmbedParams, embed_graph, embed_level, one_region_embedding, predict_links
 from graphvec.plans.preview import preview
+from graphvec.plans.recommend import recommend_items
 from graphvec.plans.refresh import refresh_region_vectors
 from graphvec.plans.runs import rmat_embed_run, validate_run_params
 from graphvec.session import Scratch
@@ -906,6 +907,12 @@ def embed_parts_by_basket_job(spark: SparkSession, folder: str) -> DataFrame:
     return one_region_embedding(g, 128, 20, 20, 1, SEED)
 
 
+def recommend_parts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten parts for every customer who bought any, closest in an embedding of all purchases and not bought yet."""
+    bought = commerce.purchases(_t(spark, folder, "orders"), _t(spark, folder, "lineitem"))
+    return recommend_items(bought, seed=SEED).select(F.col("buyer").alias("custkey"), "rank", F.col("item").alias("partkey"), "cosine")
+
+
 def rmat_embed_run_job(spark: SparkSession, folder: str, previews_table: str = RUN_PREVIEWS_TABLE) -> DataFrame:
     """Every valid submitted run: generate, embed, save; the previews go to ``previews_table``."""
     previews: dict = {}
