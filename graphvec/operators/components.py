@@ -4,7 +4,8 @@ Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014):
 each round re-links every vertex to the smallest id in its neighbourhood, so
 the graph contracts into stars around each component's smallest id in
 O(log^2 n) rounds, independent of the diameter.  Edges are kept as
-``(a, b)`` with ``a > b``.
+``(a, b)`` with ``a > b``.  The links of a star's centre stay spread over the
+tasks while they learn its smallest neighbour.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from graphvec.operators.skew import join_groups
 from graphvec.session import Scratch
 
 
@@ -23,17 +25,17 @@ def _canonical(e: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def _large_star(e: DataFrame, n_links: int) -> DataFrame:
     both = e.select("a", "b").union(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    m = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-    out = both.where(F.col("b") > F.col("a")).join(m, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return _canonical(out)
+    m = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"), F.count(F.lit(1)).alias("n"))
+    out = join_groups(both.where(F.col("b") > F.col("a")), m, ["a"], 2 * n_links)
+    return _canonical(out.select(F.col("b").alias("a"), F.col("m").alias("b")))
 
 
-def _small_star(e: DataFrame) -> DataFrame:
-    m = e.groupBy("a").agg(F.min("b").alias("m"))
-    j = e.join(m, "a")
-    out = j.select(F.col("b").alias("a"), F.col("m").alias("b")).union(j.select("a", F.col("m").alias("b")))
+def _small_star(e: DataFrame, n_links: int) -> DataFrame:
+    m = e.groupBy("a").agg(F.min("b").alias("m"), F.count(F.lit(1)).alias("n"))
+    j = join_groups(e, m, ["a"], n_links)
+    out = j.select(F.col("b").alias("a"), F.col("m").alias("b")).union(m.select("a", F.col("m").alias("b")))
     return _canonical(out)
 
 
@@ -70,7 +72,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, scratch: Scratch
         if not state[0]:
             break
         before = state
-        e, state = written(_small_star(_large_star(e)), f"cc-{r}")
+        e, state = written(_small_star(_large_star(e, state[0]), state[0]), f"cc-{r}")
         if state == before:
             break
     else:
