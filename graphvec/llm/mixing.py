@@ -21,6 +21,8 @@ from graphvec.sources.tables import read_table
 WORD = r"[^\x20\x09-\x0D]+"
 WORD_AND_GAP = r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
 SHARD_SLOTS = 65_536
+#: Most slots that one task writes out, about.
+SLOTS_A_TASK = 1 << 20
 #: Cells of the lookup from a random number to a source.
 CELLS = 1024
 PERMUTATION_ROUNDS = 10
@@ -158,9 +160,11 @@ def _draw_slots(sources: DataFrame, scratch: Scratch, seed: int) -> DataFrame:
         F.col("sid").alias("new_sid"), (F.col("got") - F.col("under_start")).alias("shift"),
         F.explode(F.sequence("under_start", F.col("under_start") + F.col("under") - 1)).alias("extra"),
     )
+    # The few rows here become all slots, so their number decides over the tasks, not their size.
+    tasks = max(spark.sparkContext.defaultParallelism, total // SLOTS_A_TASK + 1)
     every = (
         numbered.join(balance.select("sid", "over_start"), "sid")
-        .repartition("shard", "sid")
+        .repartition(tasks, "shard", "sid")
         .withColumn("j", F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)))
     )
     kept = every.where("j < slots").select("shard", "sid", "j")

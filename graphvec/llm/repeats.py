@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphvec.operators.skew import join_groups
 from graphvec.session import Scratch
 from graphvec.sources.tables import read_table
 
@@ -161,12 +162,9 @@ def _window_rows(window_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for b in batches:
-            ids, firsts = b.column(0).to_pylist(), b.column(3).to_pylist()
-            for i, first in enumerate(firsts):
-                if first is None or ids[i] != first:
-                    continue
+            for i, first in enumerate(b.column(0).to_pylist()):
                 h = window_hashes(hashes.of(split_words(b.column(1)[i].as_py())), window_words)
-                spans = b.column(4)[i].values
+                spans = b.column(3)[i].values
                 low, high = (spans.field(k).to_numpy() for k in (1, 2))
                 count = high - low + 1
                 at = np.repeat(low - np.concatenate(([0], np.cumsum(count)[:-1])), count) + np.arange(count.sum())
@@ -179,7 +177,10 @@ def _window_rows(window_words: int):
 
 
 def _kept_rows(window_words: int, with_text: bool):
-    """Counts and kept words of each row, from the places of its repeated windows."""
+    """Counts and kept words of each row, from the places of its repeated windows.
+
+    A row without ``first`` has the text of an earlier document.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -187,7 +188,7 @@ def _kept_rows(window_words: int, with_text: bool):
             for i, (doc, first) in enumerate(zip(b.column(0).to_pylist(), b.column(3).to_pylist())):
                 words = split_words(b.column(1)[i].as_py())
                 n, places = len(words), b.column(4)[i]
-                if doc is not None and first is not None and doc > first:
+                if doc is not None and first is None:
                     kept = [] if n >= window_words else words
                 elif doc is not None and places.is_valid:
                     at = places.values.to_numpy()
@@ -224,28 +225,31 @@ def remove_repeats(docs: DataFrame, window_words: int = 50, digest: bool = False
         rows.where("id is not null").select("text", "text_key").mapInArrow(_symbol_rows(window_words), "name long, text_key long, low int, high int"),
         "symbols",
     )
-    shared = symbols.groupBy("name").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b")).where("a != b").select("name")
+    names = symbols.groupBy("name").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b"), F.count(F.lit(1)).alias("n"))
+    shared = names.where("a != b").select("name", "n")
     places = (
-        symbols.join(shared, "name")
+        join_groups(symbols, shared, ["name"], symbols.count())
         .groupBy("text_key")
         .agg(F.collect_set(F.struct("name", "low", "high")).alias("spans"))
         .join(firsts, "text_key")
     )
+    # The id is part of the key: a text's copies are left out before they can meet in one task.
+    own = places.select("text_key", F.col("first").alias("id"), "spans")
     windows = scratch.write(
-        rows.join(places, "text_key").select("id", "text", "text_key", "first", "spans").mapInArrow(
+        rows.join(own, ["text_key", "id"]).select("id", "text", "text_key", "spans").mapInArrow(
             _window_rows(window_words), "name long, hash long, id long, text_key long, at int"
         ),
         "windows",
     )
-    earliest = windows.groupBy("name", "hash").agg(F.min("id").alias("earliest"), F.max("id").alias("latest")).where("earliest != latest")
+    found = windows.groupBy("name", "hash").agg(F.min("id").alias("earliest"), F.max("id").alias("latest"), F.count(F.lit(1)).alias("n"))
     repeated = (
-        windows.join(earliest.drop("latest"), ["name", "hash"])
+        join_groups(windows, found.where("earliest != latest").drop("latest"), ["name", "hash"], windows.count())
         .where("id > earliest")
         .groupBy("text_key")
         .agg(F.collect_list("at").alias("places"))
     )
-    info = firsts.join(repeated, "text_key", "left")
-    return rows.join(info, "text_key").select("id", "text", "text_key", "first", "places").mapInArrow(
+    info = firsts.join(repeated, "text_key", "left").select("text_key", F.col("first").alias("id"), "first", "places")
+    return rows.join(info, ["text_key", "id"], "left").select("id", "text", "text_key", "first", "places").mapInArrow(
         _kept_rows(window_words, not digest), "doc_id long, n_words long, n_removed long, kept string"
     )
 
