@@ -39,6 +39,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     )
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller wrote itself in this run."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 class Scratch:
     """A run-private folder under the checkpoint root for materialised rounds."""
 

@@ -4,26 +4,21 @@ Each job reads the edge log (and removals) as a file stream, keeps its exact
 state in Spark's state store keyed by ``edge_id`` or vertex pair, and writes
 every micro-batch's changed keys into a keyed table through ``foreachBatch``.
 
-The keyed table is stored as versioned snapshots under ``{sink}/v=<batch>``:
-a batch reads the previous version, replaces the changed keys and writes its
-own version, and then adds its number to the list of complete ones in
-``{sink}/published``.  Nothing in that list is ever replaced, so a stop at any
-moment leaves the last complete version in place.
-A batch re-run after a failure overwrites its own version from the same
-input, so restarts from the checkpoint neither lose nor double-apply changes.
-No watermark is set: the contracts apply rows however late, so the state
-keeps one entry per key (a RocksDB state store keeps that on disk).
+A batch re-run after a failure is applied once, so restarts from the checkpoint
+neither lose nor double-apply changes.  No watermark is set: rows count however
+late they are, so the state keeps one entry per key (a RocksDB state store
+keeps that on disk).
 """
 
 from __future__ import annotations
 
 import hashlib
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphvec.session import checkpoint_root
+from graphvec.streaming.keyed_table import KeyedTable
 
 EDGE_SCHEMA = (
     "edge_id bigint, src bigint, dst bigint, attr bigint, kind string, created_at timestamp, loaded_at timestamp"
@@ -32,45 +27,6 @@ REMOVAL_SCHEMA = "removal_id bigint, edge_id bigint, removed_at timestamp, reaso
 HOUR_MICROS = 3_600_000_000
 
 
-class KeyedTable:
-    """A table replaced key by key from micro-batches, as versioned Parquet snapshots."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: str):
-        self.spark, self.path, self.keys, self.schema = spark, path.rstrip("/"), keys, schema
-
-    def _latest(self) -> int | None:
-        try:
-            published = self.spark.read.schema("version bigint").parquet(f"{self.path}/published")
-        except AnalysisException as e:
-            if e.getCondition() == "PATH_NOT_FOUND":
-                return None
-            raise
-        return published.agg(F.max("version")).first()[0]
-
-    def _publish(self, version: int) -> None:
-        self.spark.range(version, version + 1, 1, 1).toDF("version").write.mode("append").parquet(f"{self.path}/published")
-
-    def read(self) -> DataFrame:
-        v = self._latest()
-        if v is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={v:012d}")
-
-    def apply(self, batch_id: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
-        """Replace ``upserts``' keys, drop ``deletes``' keys, and publish version ``batch_id``."""
-        prev = self._latest()
-        if prev is not None and prev >= batch_id:
-            return  # this batch was already published before a restart
-        cur = self.read()
-        changed = upserts.select(*self.keys)
-        if deletes is not None:
-            changed = changed.unionByName(deletes.select(*self.keys))
-        kept = cur.join(changed.distinct(), self.keys, "left_anti")
-        nxt = kept.unionByName(upserts.select(*cur.columns))
-        nxt.write.mode("overwrite").parquet(f"{self.path}/v={batch_id:012d}")
-        self._publish(batch_id)
-
-
 def file_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet file stream over a folder, or over one file via its folder and a name filter.
 

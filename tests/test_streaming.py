@@ -8,10 +8,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from graphvec.operators.structure import degrees
 from graphvec.sources.edge_log import current_edges
 from graphvec.streaming import edges as streams
+from graphvec.streaming.keyed_table import KeyedTable
 
 SCHEMA = "edge_id bigint, src bigint, dst bigint, attr bigint, kind string, created_at timestamp, loaded_at timestamp"
 RSCHEMA = "removal_id bigint, edge_id bigint, removed_at timestamp, reason string"
@@ -65,7 +67,7 @@ def test_stop_before_publishing_loses_nothing(spark, monkeypatch):
     streams.stream_vertex_degrees(spark, e_dir, root=root)
     land(spark, e_dir, "part-001.parquet", [edge(3, 3, 4)], SCHEMA)
 
-    def stop(table, version):
+    def stop(table, version, folders):
         raise RuntimeError("stopped between writing and publishing")
 
     with monkeypatch.context() as m:
@@ -100,3 +102,40 @@ def test_hourly_counts_stream_late_rows_and_copies(spark):
     out = streams.stream_hourly_edge_counts(spark, e_dir, root=root)
     got = {(r["hour"].hour, r["kind"]): r["n_edges"] for r in out.collect()}
     assert got == {(0, "follows"): 2, (0, "unknown"): 1, (5, "unknown"): 1}
+
+
+def test_small_batch_rewrites_only_its_buckets(spark):
+    base = tempfile.mkdtemp(prefix="keyed-table-")
+    table = KeyedTable(spark, base, ["id"], "id bigint, n bigint", buckets=16)
+    table.apply(0, spark.range(1000).select("id", F.lit(0).cast("long").alias("n")))
+    before = dict(table.folders)
+    assert len(before) == 16
+    table.apply(1, spark.createDataFrame([(7, 1)], "id bigint, n bigint"), spark.createDataFrame([(8,)], "id bigint"))
+    changed = {b for b in before if table.folders[b] != before[b]}
+    assert 1 <= len(changed) <= 2
+    want = {i: 0 for i in range(1000) if i != 8} | {7: 1}
+    assert {r["id"]: r["n"] for r in table.read().collect()} == want
+    # The replaced buckets serve readers for one more version and then go.
+    assert all(os.path.isdir(f) for f in before.values())
+    table.apply(2, spark.createDataFrame([(1001, 2)], "id bigint, n bigint"))
+    assert {b for b, f in before.items() if not os.path.isdir(f)} == changed
+    assert not os.listdir(os.path.join(base, "changes"))
+    assert {r["id"]: r["n"] for r in table.read().collect()} == want | {1001: 2}
+
+
+def test_keyed_table_reopened(spark):
+    base = tempfile.mkdtemp(prefix="keyed-table-")
+    rows = spark.createDataFrame([(None, 1), (1, 1)], "id bigint, n bigint")
+    KeyedTable(spark, base, ["id"], "id bigint, n bigint", buckets=4).apply(0, rows)
+    # An existing table keeps its buckets, a repeated batch changes nothing, and null is a key.
+    table = KeyedTable(spark, base, ["id"], "id bigint, n bigint", buckets=9)
+    assert table.buckets == 4
+    table.apply(0, spark.createDataFrame([(5, 5)], "id bigint, n bigint"))
+    table.apply(1, spark.createDataFrame([(None, 2)], "id bigint, n bigint"))
+    assert {r["id"]: r["n"] for r in table.read().collect()} == {None: 2, 1: 1}
+    # Emptied by removals, the table has no rows and takes new ones.
+    table.apply(2, rows.limit(0), spark.createDataFrame([(None,), (1,)], "id bigint"))
+    assert table.read().count() == 0
+    table.apply(3, rows.limit(0))
+    table.apply(4, spark.createDataFrame([(3, 3)], "id bigint, n bigint"))
+    assert [tuple(r) for r in KeyedTable(spark, base, ["id"], "id bigint, n bigint").read().collect()] == [(3, 3)]
