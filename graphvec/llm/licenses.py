@@ -2,8 +2,8 @@
 
 Short statements are found as phrases.  Longer notices are found as templates:
 a text matches if a window of it, not much longer than the template, contains a
-given share of the template's words.  A join finds the texts that hold as many
-of them anywhere, and only these are searched window by window.
+given share of the template's words.  One join finds these windows.  It runs over
+whole texts first, so that only texts that hold enough words are cut into windows.
 The join follows Chaudhuri, Ganti and Kaushik (ICDE 2006) and Xiao et al.,
 "Efficient similarity joins for near duplicate detection" (WWW 2008).  Words
 are ordered by how many texts hold them, rarest first; two sets that overlap
@@ -25,6 +25,8 @@ GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
+ID_PARTS = 32
+
 PHRASES = {
     "gnu general public license": "gpl",
     "apache license": "apache",
@@ -52,47 +54,57 @@ def _words(text: str):
     return F.regexp_extract_all(F.translate(text, UPPER, LOWER), F.lit(WORD + "+"), F.lit(0))
 
 
+def _containing(blocks: DataFrame, templates: DataFrame, *keys: str) -> DataFrame:
+    """``blocks`` with each template of equal ``keys`` that they hold at least ``need`` words of.
+
+    ``b`` and ``t`` are the word sets of blocks and templates, both in the order
+    of ``template_matches``.  A pair may come more than once.  ``held`` counts
+    the words that it shares.
+    """
+    rare_t = F.slice("t", F.lit(1), F.size("t") - F.col("need") + 1)
+    rare_b = F.slice("b", F.lit(1), F.size("b") - F.col("least") + 1)
+    firsts = blocks.where(F.size("b") >= F.col("least")).select("*", F.posexplode(rare_b).alias("k", "word"))
+    pairs = firsts.join(templates.select("*", F.posexplode(rare_t).alias("i", "word")), ["word", *keys])
+    room = F.least(F.size("t") - F.col("i"), F.size("b") - F.col("k"))
+    pairs = pairs.where((F.size("b") >= F.col("need")) & (room >= F.col("need")))
+    return pairs.withColumn("held", F.size(F.array_intersect("b", "t"))).where("held >= need")
+
+
 def template_matches(docs: DataFrame, templates: dict[str, str] = TEMPLATES, containment: float = 0.8) -> DataFrame:
     """``(text_key, found, containment)`` of the texts with a window that matches a template.
 
     Windows are half as long again as the template and start every quarter of
     its length, so each notice lies whole in one.  A window matches if it holds
-    at least ``containment`` of the template's distinct words.
+    at least ``containment`` of the template's distinct words.  A template
+    without words matches nothing.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "licenses")
-    own = spark.createDataFrame(list(templates.items()), "label string, text string")
-    own = own.select("label", F.array_distinct(_words("text")).alias("words"), F.ceil(F.size(_words("text")) / 4).cast("int").alias("step"))
-    vocabulary = sorted({w for r in own.select("words").collect() for w in r["words"]})
+    own = spark.createDataFrame(list(templates.items()), "label string, text string").withColumn("all", _words("text"))
+    own = own.where(F.size("all") > 0).select("label", F.array_distinct("all").alias("words"), F.ceil(F.size("all") / 4).cast("int").alias("step"))
+    known = own.collect()
+    vocabulary = sorted({w for r in known for w in r["words"]})
+    least = min((math.ceil(len(r["words"]) * containment - 1e-9) for r in known), default=1)
     texts = docs.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("text_key"), "text")
     words = F.split(F.translate("text", UPPER, LOWER), GAP + "+")
-    held = scratch.write(texts.select("text_key", F.array_intersect(words, F.array(*[F.lit(w) for w in vocabulary])).alias("words")), "held")
+    listed = F.array(*[F.lit(w) for w in vocabulary]).cast("array<string>")
+    held = scratch.write(texts.select("text_key", F.array_intersect(words, listed).alias("words")), "held")
     counts = {r["word"]: r["n"] for r in held.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect()}
-    order = F.array(*[F.lit(w) for w in sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))])
-    need = F.ceil(F.size("words") * containment - 1e-9)
+    order = F.array(*[F.lit(w) for w in sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))]).cast("array<string>")
+    need = F.ceil(F.size("words") * containment - 1e-9).cast("int")
     ranked = own.select("label", "step", F.array_intersect(order, "words").alias("t"), need.alias("need"))
-    least = min((math.ceil(len(r["t"]) * containment - 1e-9) for r in ranked.collect()), default=1)
-    sets = held.where(F.size("words") >= least).select("text_key", F.array_intersect(order, "words").alias("b"))
-    first_t = ranked.select("label", "step", "t", "need", F.posexplode(F.slice("t", F.lit(1), (F.size("t") - F.col("need") + 1).cast("int"))).alias("i", "word"))
-    first_b = sets.select("text_key", "b", F.posexplode(F.slice("b", F.lit(1), F.size("b") - least + 1)).alias("k", "word"))
-    room = F.least(F.size("t") - F.col("i"), F.size("b") - F.col("k"))
-    pairs = first_b.join(first_t, "word").where((F.size("b") >= F.col("need")) & (room >= F.col("need")))
-    shared = F.size(F.array_intersect("b", "t"))
-    asked = pairs.where(shared >= F.col("need")).groupBy("text_key").agg(F.collect_set(F.struct("label", "t", "need", "step")).alias("asked"))
-    asked = scratch.write(asked, "asked")
-    near = texts.join(asked.select("text_key"), "text_key", "left_semi").groupBy("text_key").agg(F.min("text").alias("text"))
-    near = near.select("text_key", F.explode(F.array(words)).alias("words")).join(asked, "text_key")
-
-    def most(a):
-        starts = F.sequence(F.lit(1), F.size("words"), a["step"])
-        return F.array_max(F.transform(starts, lambda i: F.size(F.array_intersect(a["t"], F.slice("words", i, a["step"] * 6)))))
-
-    best = F.transform("asked", lambda a: F.struct(a["label"].alias("label"), a["need"].alias("need"), F.size(a["t"]).alias("n"), most(a).alias("held")))
+
+    sets = held.where(F.size("words") >= least).select("text_key", F.array_intersect(order, "words").alias("b"), F.lit(least).alias("least"))
+    asked = scratch.write(_containing(sets, ranked).select("text_key", "step").distinct(), "asked")
+    near = texts.join(asked, "text_key", "left_semi").groupBy("text_key").agg(F.min("text").alias("text"))
+    near = near.select("text_key", _words("text").alias("words")).join(asked, "text_key")
+    starts = F.sequence(F.lit(1), F.size("words"), F.col("step"))
+    windows = F.transform(starts, lambda i: F.array_intersect(order, F.slice("words", i, F.col("step") * 6)))
+    windows = near.select("text_key", "step", F.explode(windows).alias("b"), F.lit(least).alias("least"))
     return (
-        near.select("text_key", F.explode(best).alias("m"))
-        .where("m.held >= m.need")
+        _containing(windows, ranked, "step")
         .groupBy("text_key")
-        .agg(F.collect_set("m.label").alias("found"), F.max(F.col("m.held") / F.col("m.n")).alias("containment"))
+        .agg(F.collect_set("label").alias("found"), F.max(F.col("held") / F.size("t")).alias("containment"))
     )
 
 
@@ -108,7 +120,7 @@ def _phrase_places(phrase: str, label: str):
     return F.transform(starts, lambda i: F.struct((i - 1).cast("long").alias("at"), F.lit(label).alias("label")))
 
 
-def license_notices(docs: DataFrame, containment: float = 0.8) -> DataFrame:
+def license_notices(docs: DataFrame, containment: float = 0.8, templates: dict[str, str] = TEMPLATES) -> DataFrame:
     """Licence phrases and notices of each row of ``docs``.
 
     * ``n_words``: words of letters, digits and non-ASCII characters
@@ -118,7 +130,8 @@ def license_notices(docs: DataFrame, containment: float = 0.8) -> DataFrame:
       matching templates; sorted and joined by commas
     * ``score``: 1 with a phrase, else the best containment, else 0
 
-    A null text is an empty one.
+    ``templates`` gives the text of each notice to look for by its label.  A
+    null text is an empty one.
     """
     phrase = {p: rf"(?i)(?<!{WORD}){(GAP + '+').join(p.split())}(?!{WORD})" for p in PHRASES}
     any_phrase = "|".join(f"(?:{x})" for x in phrase.values())
@@ -131,7 +144,11 @@ def license_notices(docs: DataFrame, containment: float = 0.8) -> DataFrame:
     rows = rows.withColumn("places", F.when(F.col("words").isNotNull(), places)).drop("words")
     none = F.expr("cast(array() as array<string>)")
     base = F.coalesce(F.array_distinct(F.transform("places", lambda x: x["label"])), none)
-    return rows.join(template_matches(docs, containment=containment), "text_key", "left").select(
+    # Copies of a text would meet in one task, so each match is there once for each part of the ids.
+    matches = Scratch(docs.sparkSession, "licenses").write(template_matches(docs, templates, containment), "matches")
+    matches = matches.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(ID_PARTS - 1))))
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(ID_PARTS)).cast("int"))
+    return rows.join(matches, ["text_key", "part"], "left").select(
         "doc_id", "n_words",
         F.coalesce(F.size("places"), F.lit(0)).cast("long").alias("n_base"),
         F.array_min(F.transform("places", lambda x: x["at"])).alias("first_word"),

@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from graphvec.llm.decontaminate import benchmark_overlap, drop_contaminated, plain_words
-from graphvec.llm.licenses import TEMPLATES, license_notices
+from graphvec.llm.licenses import PHRASES, TEMPLATES, license_notices
 from graphvec.llm.repeats import remove_repeats, window_symbols
 
 
@@ -91,3 +91,39 @@ def test_notices_match_across_blank_lines_but_not_by_scattered_words(docs):
     rows = [(1, "intro " * 33 + spaced + " end" * 50, None), (2, scattered, None), (3, TEMPLATES["mpl"], None), (4, None, None)]
     got = {r["doc_id"]: r["labels"] for r in license_notices(docs(rows)).collect()}
     assert got == {1: "bsd", 2: "", 3: "mpl", 4: ""}
+
+
+def plain_notices(text, templates):
+    """Phrases, labels and score of a text, by trying every place and window."""
+    words, found, best = [w.decode() for w in plain_words(text)], set(), 0.0
+    places = [(k, label) for p, label in PHRASES.items() for k in range(len(words)) if words[k : k + len(p.split())] == p.split()]
+    for label, template in templates.items():
+        own = [w.decode() for w in plain_words(template)]
+        step = -(-len(own) // 4)
+        for k in range(0, len(words), step):
+            share = len(set(own) & set(words[k : k + 6 * step])) / len(set(own))
+            if share >= 0.8:
+                found.add(label)
+                best = max(best, share)
+    base = {label for _, label in places}
+    at = [k for k, _ in places]
+    labels = (",".join(sorted(base)), ",".join(sorted(base | found)))
+    return len(words), len(at), min(at, default=None), max(at, default=None), *labels, 1.0 if at else best
+
+
+def test_licences_match_brute_force(docs):
+    rng = random.Random(8)
+    own = {"house": "Do not copy, sell or lend this text outside the house of its maker.", "short": "all rights reserved"}
+    templates = TEMPLATES | own
+    pool = sorted({w for t in templates.values() for w in t.split()}) + ["MIT license", "cc-by", "\n\n"]
+    texts = [None, "", "?!", "Apache License" * 2, "x " * 5000 + own["house"]]
+    for _ in range(150):
+        words = rng.choice(list(templates.values())).split()
+        kept = [w for w in words if rng.random() < rng.choice([0.75, 0.9, 1.0])]
+        texts.append(" ".join(rng.choices(pool, k=rng.randrange(60)) + kept + rng.choices(pool, k=rng.randrange(60))))
+    rows = [(i, t, None) for i, t in enumerate(texts + texts[5:9] * 10)]
+    columns = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
+    got = {r[0]: tuple(r)[1:] for r in license_notices(docs(rows), templates=templates).select("doc_id", *columns).collect()}
+    expected = {i: plain_notices(t or "", templates) for i, t, _ in rows}
+    assert got == expected
+    assert license_notices(docs(rows[:3]), templates={}).where("labels <> ''").count() == 0
