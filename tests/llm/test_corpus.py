@@ -2,6 +2,7 @@
 
 import os
 import random
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from tokenizers import Tokenizer
 
 from graphvec.llm.chats import format_chats
 from graphvec.llm.language import document_languages_job, fit_languages, predict_languages
-from graphvec.llm.mixing import mix_documents, words_taken
+from graphvec.llm.mixing import mix_documents, source_targets, words_taken
 from graphvec.llm.secrets import fit_finding_filter, scan_secrets, secret_candidates
 from graphvec.llm import tokens
 from graphvec.llm.tokens import Archive, CLOSING_MAGIC, pack_archive, read_tokens, splits_before_spaces, text_encoder, write_token_archives
@@ -34,6 +35,30 @@ def test_mix_meets_targets(docs):
     assert words_taken(table.limit(0)).count() == 0
 
 
+def plain_targets(sizes, weights=(3, 1, 2)):
+    """Share out 150% of all words by weight, again and again, until no source gets above twice its own."""
+    weight = {s: weights[k % len(weights)] for k, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
+    full = set()
+    while True:
+        rest = 1.5 * sum(sizes.values()) - sum(2 * sizes[s] for s in full)
+        open_weight = sum(w for s, w in weight.items() if s not in full)
+        targets = {s: 2.0 * n if s in full else rest * weight[s] / open_weight for s, n in sizes.items()}
+        above = {s for s in sizes if s not in full and targets[s] > 2 * sizes[s] + 1e-9}
+        if not above:
+            return targets
+        full |= above
+
+
+def test_targets_equal_repeated_sharing(spark):
+    rng = random.Random(5)
+    for names in (["a"], ["b", None], ["é", "Z", "a", "", None], [f"s{k}" for k in range(40)]):
+        for top in (10, 100_000):
+            sizes = {n: rng.choice([0, rng.randrange(1, 10), rng.randrange(1, top)]) for n in names}
+            sizes[names[0]] += 1
+            got = source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long")).collect()
+            assert {r["source"]: r["target"] for r in got} == pytest.approx(plain_targets(sizes))
+
+
 def test_one_document_under_two_sources_is_mixed_from_both(docs):
     table = docs([(1, "w " * 300, "a"), (1, "w " * 300, "b"), (1, "w " * 300, None)])
     taken, mixed = {}, {}
@@ -80,6 +105,22 @@ def test_archives_round_trip(spark, docs, tmp_path):
     assert [r["tokens"] for r in read_tokens(spark, path, [-4]).collect()] == [expected[2][1]]
 
 
+def test_places_equal_one_long_run_of_tokens(docs):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(file)
+    rng = random.Random(6)
+    texts = [None, "", " ", "héllo wörld\n\n", "a" * 3000, "<|endoftext|>"] + [" ".join(rng.choices(["one", "Two,", "三", "4 4", "\t"], k=rng.randrange(300))) for _ in range(60)]
+    rows = [(k * 7 - 100, t) for k, t in enumerate(texts)]
+    rng.shuffle(rows)
+    expected, start = [], 0
+    for doc_id, text in sorted(rows, key=lambda r: r[0]):
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
+        expected.append((doc_id, start, len(ids), zlib.crc32(b"".join(i.to_bytes(4, "little") for i in ids))))
+        start += len(ids)
+    got = tokens.encode_documents(docs([(i, t, None) for i, t in rows]).repartition(5), file)
+    assert sorted(map(tuple, got.select("doc_id", "start", "n_tokens", "ids_crc32").collect())) == expected
+
+
 def test_damaged_frame_is_found():
     content = bytearray(pack_archive([b"first" * 9, b"second" * 9]) + CLOSING_MAGIC)
     assert Archive(bytes(content)).frame(1) == b"second" * 9
@@ -136,6 +177,27 @@ def test_only_longest_conversations_are_formatted(spark):
     assert got[5] == "<|unknown|>\n<|end|>\n"
 
 
+def test_kept_conversations_match_brute_force(spark, monkeypatch):
+    # Chat turns made up for the test: few different ones, so that many conversations begin others.
+    monkeypatch.setattr("graphvec.llm.chats.PART_TURNS", 3)
+    rng = random.Random(7)
+    turns = [("user", "a"), ("assistant", "a"), ("user", None), (None, "b <|end|>")]
+    logged = {c: rng.choices(turns, weights=[6, 2, 1, 1], k=rng.randrange(1, 9)) for c in range(300)}
+    logged |= {c + 300: logged[c][: rng.randrange(1, 9)] for c in range(100)}
+    begun = {tuple(t[:k]) for t in logged.values() for k in range(1, len(t))}
+    kept = {}
+    for c, t in sorted(logged.items()):
+        if tuple(t) not in begun:
+            kept.setdefault(tuple(t), c)
+    expected = {c: "".join(f"<|{r or 'unknown'}|>\n{(x or '').replace('<|', '< |')}<|end|>\n" for r, x in t) for t, c in kept.items()}
+    rows = [(c, k, r, x) for c, t in logged.items() for k, (r, x) in enumerate(t)]
+    rng.shuffle(rows)
+    got = {}
+    for r in format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).orderBy("conv_id", "part").collect():
+        got[r["conv_id"]] = got.get(r["conv_id"], "") + r["text"]
+    assert got == expected
+
+
 def test_secrets_are_told_from_other_long_strings(docs):
     rng = random.Random(8)
     # Credentials made up for the test.
