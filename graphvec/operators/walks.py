@@ -314,53 +314,35 @@ def random_walks(
     return walks
 
 
-# Caps up to this size use a plain ranked filter (planned with a per-partition group limit).
-WINDOW_LIMIT_CAP = 1000
+# Walks that are ranked together where a region's cap falls, about.
+CELL_WALKS = 1000
 
 
 def cap_walks_per_partition(walks: DataFrame, n: int, seed: int = 0, region_col: str = "region") -> DataFrame:
     """At most ``n`` walks per ``(level, region)``, chosen by a seeded draw.
 
-    Walks are ranked by a uniform hash.  For small ``n`` a ``row_number``
-    filter suffices: Spark plans it with a per-partition group limit, so a
-    huge region sends at most ``n`` rows per task.  For large ``n`` each
-    region first keeps only walks whose draw lies below ``1.2 n / count``
-    (plus slack), ranks those exactly, and widens the threshold for any
-    region that came up short, so no task ever ranks a whole region.
+    The ``n`` smallest draws of each region stay.  Draws are counted in cells of
+    about ``CELL_WALKS`` walks.  All walks below the cell that the ``n``-th draw
+    falls in stay as they are, and only those in it are ranked, so no task ranks
+    a whole region, whatever ``n`` is.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
     keys = [c for c in ("level",) if c in walks.columns] + [region_col]
     order = uniform(seed, "partcap", *[F.col(c) for c in keys], F.col("start"), F.xxhash64(F.col("path")))
-    ranked = walks.withColumn("_u", order)
-    w = Window.partitionBy(*keys).orderBy("_u", F.col("start"), F.col("path"))
-    if n <= WINDOW_LIMIT_CAP:
-        return ranked.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n).drop("_r", "_u")
     # A string key per group compares null regions as equal in the joins below.
-    gk = F.concat_ws(":", *[F.coalesce(F.col(c).cast("string"), F.lit("none")) for c in keys])
-    ranked = ranked.withColumn("_k", gk)
-    counts = ranked.groupBy("_k").agg(F.count("*").alias("_c"))
-    factor = 1.2
-    parts = []
-    pending = counts
-    while True:
-        thr = F.least(F.lit(1.0), (F.lit(factor * n) + F.lit(64.0)) / F.col("_c"))
-        cand = ranked.join(pending.withColumn("_t", thr), "_k").where(F.col("_u") <= F.col("_t"))
-        got = cand.groupBy("_k").agg(F.count("*").alias("_g"))
-        short = pending.join(got, "_k", "left").where(
-            F.coalesce("_g", F.lit(0)) < F.least(F.col("_c"), F.lit(n))
-        ).select("_k", "_c")
-        keep = cand.join(short.select("_k"), "_k", "left_anti")
-        parts.append(
-            keep.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n).drop("_r", "_u", "_c", "_t", "_k")
-        )
-        if short.limit(1).count() == 0:
-            break
-        pending, factor = short, factor * 2
-    out = parts[0]
-    for p_ in parts[1:]:
-        out = out.unionByName(p_)
-    return out
+    key = F.concat_ws(":", *[F.coalesce(F.col(c).cast("string"), F.lit("none")) for c in keys])
+    drawn = walks.withColumn("_u", order).withColumn("_k", key)
+    cells = drawn.groupBy("_k").agg(F.ceil(F.count("*") / CELL_WALKS).alias("_cells"))
+    placed = drawn.join(cells, "_k").withColumn("_cell", F.floor(F.col("_u") * F.col("_cells")))
+    up_to = F.sum("_n").over(Window.partitionBy("_k").orderBy("_cell"))
+    counts = placed.groupBy("_k", "_cell").agg(F.count("*").alias("_n")).withColumn("_left", n - up_to + F.col("_n"))
+    last = counts.where((F.col("_left") > 0) & (F.col("_left") <= F.col("_n"))).select("_k", F.col("_cell").alias("_last"), "_left")
+    bounded = placed.join(last, "_k", "left")
+    whole = bounded.where(F.col("_last").isNull() | (F.col("_cell") < F.col("_last")))
+    by_draw = Window.partitionBy("_k").orderBy("_u", "start", "path")
+    split = bounded.where(F.col("_cell") == F.col("_last")).withColumn("_r", F.row_number().over(by_draw)).where("_r <= _left")
+    return whole.select(*walks.columns).unionByName(split.select(*walks.columns))
 
 
 def cap_walks_per_edge(paths: DataFrame, n: int, seed: int = 0) -> DataFrame:

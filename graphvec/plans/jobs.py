@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from graphvec.operators import audit, components, embed, evaluation, merge, partition, similarity, structure, walks
 from graphvec.plans.embedding import EmbedParams, embed_graph, embed_level, one_region_embedding, predict_links
-from graphvec.plans.preview import preview
+from graphvec.plans.preview import first_vertices, preview
 from graphvec.plans.recommend import recommend_items
 from graphvec.plans.refresh import refresh_region_vectors
 from graphvec.plans.runs import rmat_embed_run, validate_run_params
@@ -682,7 +682,9 @@ def merge_levels_job(spark: SparkSession, folder: str, table: str = MERGED_TABLE
 
 def preview_embeddings_job(spark: SparkSession, folder: str) -> DataFrame:
     """The first 30 merged vectors as text lines."""
-    return preview(_merged(spark, folder), 30)
+    verts = _t(spark, folder, "graph_vertices").select(F.col("vertex_id").alias("id"))
+    blocks, shown = first_vertices(_blocks(spark, folder), verts, 30)
+    return preview(merge.merge_levels(blocks, _specs(spark, folder), shown), 30)
 
 
 def save_embeddings_job(spark: SparkSession, folder: str, table: str | None = MERGED_TABLE) -> DataFrame:

@@ -55,6 +55,17 @@ def _join_values(v: pd.Series) -> pd.Series:
     return v.map(lambda arr: ",".join(format_double(float(a)) for a in arr) if arr is not None else None)
 
 
+def first_vertices(blocks: DataFrame, vertices: DataFrame, n: int = 30) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``blocks`` and ``vertices`` that belong to the ``n`` smallest ids of both.
+
+    A preview then merges the vectors that it shows and no others.
+    """
+    ids = vertices.select("id").unionByName(blocks.select(F.col("vertex").alias("id"))).distinct()
+    first = ids.orderBy("id").limit(n)
+    shown = F.broadcast(first.withColumnRenamed("id", "shown"))
+    return blocks.join(shown, F.col("vertex").eqNullSafe(F.col("shown")), "left_semi"), first
+
+
 def preview(embeddings: DataFrame, n: int = 30) -> DataFrame:
     """The ``n`` smallest vertex ids (signed order) as ``'id : v1,v2,...'`` lines."""
     top = embeddings.select("vertex", "vector").orderBy("vertex").limit(n)

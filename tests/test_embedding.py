@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from graphvec.operators import embed, walks
 from graphvec.operators.structure import graph_from_edges
 from graphvec.plans.embedding import EmbedParams, embed_graph, one_region_embedding
+from graphvec.plans import jobs
 from graphvec.plans.preview import format_double, preview
 from graphvec.plans.runs import rmat_embed_run
 from graphvec.sources import sinks
@@ -76,6 +77,13 @@ def test_preview_format(spark):
     assert [r["line"] for r in preview(df).orderBy("vertex").collect()] == ["-1 : 3.0,0.0", "2 : 0.5,1.0E-5"]
 
 
+def test_preview_merges_the_smallest_ids(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    expected = preview(jobs._merged(spark, folder), 30).collect()
+    got = jobs.preview_embeddings_job(spark, folder).collect()
+    assert len(got) == 30 and sorted(got) == sorted(expected)
+
+
 def test_save_round_trip_and_skip(spark):
     df = spark.createDataFrame([(1, [1.0]), (2, [2.0])], "vertex bigint, vector array<double>")
     sinks.save_embeddings(df, "roundtrip_vectors")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from graphvec.operators import walks
+from graphvec.operators.partition import sample_seeds
 
 
 def internal(spark, pairs, directed=False, region=None):
@@ -129,7 +130,7 @@ def test_branching_walks_have_full_length(spark):
 
 
 def test_large_cap_path_is_exact(spark, monkeypatch):
-    monkeypatch.setattr(walks, "WINDOW_LIMIT_CAP", 5)
+    monkeypatch.setattr(walks, "CELL_WALKS", 5)
     sizes = {None: (0, 400), 7: (1000, 400), 8: (2000, 20)}
     rows = [(1, r, i, 1, [i]) for r, (lo, n) in sizes.items() for i in range(lo, lo + n)]
     w = spark.createDataFrame(rows, "level int, region bigint, start bigint, walk_no int, path array<bigint>")
@@ -138,12 +139,39 @@ def test_large_cap_path_is_exact(spark, monkeypatch):
     for r in capped.collect():
         per[r["region"]] = per.get(r["region"], 0) + 1
     assert per == {None: 50, 7: 50, 8: 20}
-    monkeypatch.setattr(walks, "WINDOW_LIMIT_CAP", 1000)
-    plain = walks.cap_walks_per_partition(w, 50, 3)
     key = lambda df: sorted((r["region"] or -1, r["start"]) for r in df.collect())
+    nearly_all = walks.cap_walks_per_partition(w, 399, 3)
+    assert nearly_all.count() == 399 + 399 + 20
+    assert walks.cap_walks_per_partition(w, 400, 3).count() == 820
+    assert set(key(capped)) <= set(key(nearly_all))
+    monkeypatch.setattr(walks, "CELL_WALKS", 1000)
+    plain = walks.cap_walks_per_partition(w, 50, 3)
     assert key(capped) == key(plain)
 
 
+def test_first_steps_are_uniform(spark):
+    adj, deg = walks.indexed_adjacency(internal(spark, BARBELL + [(3, k) for k in range(10, 17)]))
+    starts = walks.walk_starts(deg.where("id = 3"), 20_000)
+    counts = Counter(r["cur"] for r in walks.first_step(starts, adj, seed=4).select("cur").collect())
+    assert set(counts) == {1, 2, 4, *range(10, 17)}
+    # Chi-squared with 9 degrees of freedom exceeds 27.9 once in a thousand fair draws.
+    assert sum((n - 2000) ** 2 / 2000 for n in counts.values()) < 27.9
+
+
+def test_seeds_are_drawn_uniformly(spark):
+    vertices = spark.range(20_000).unionByName(spark.range(20_000))
+    a, b = ({r["id"] for r in sample_seeds(vertices, 5000, seed).collect()} for seed in (1, 2))
+    assert len(a) == len(b) == 5000
+    for drawn in (a, b):
+        # 250 of each 1,000 ids, with a standard deviation of 13.3.
+        slices = Counter(i // 1000 for i in drawn)
+        assert all(abs(slices[k] - 250) < 5 * 13.3 for k in range(20))
+        assert abs(sum(i % 2 for i in drawn) - 2500) < 5 * 30.7
+    # Two seeds share a quarter of their draws by chance.
+    assert abs(len(a & b) - 1250) < 5 * 26.6
+    assert sample_seeds(spark.range(3), 5, 1).count() == 3
+
+
 def test_walks_on_co_partitioned_adjacency(spark, monkeypatch):
     """Above the broadcast limit the adjacency is hash-partitioned once; results do not change."""
     e = internal(spark, BARBELL)
