@@ -1,6 +1,7 @@
 """Walk laws: lengths, internal hops, exact first-step and biased-step frequencies."""
 
 import math
+import os
 from collections import Counter
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from graphvec.operators import walks
 from graphvec.operators.partition import sample_seeds
+from graphvec.session import Scratch
 
 
 def internal(spark, pairs, directed=False, region=None):
@@ -49,6 +51,14 @@ def test_walk_length_one(spark):
     assert sorted(tuple(r["path"]) for r in w.collect()) == sorted([(v,) for v in range(1, 7)] * 2)
 
 
+def test_walkers_are_written_every_few_hops(spark):
+    scratch = Scratch(spark, "legs")
+    w = walks.random_walks(internal(spark, BARBELL), walk_length=8, walks_per_vertex=2, seed=1, scratch=scratch)
+    written = [f for f in os.listdir(scratch.root.removeprefix("file:")) if "leg" in f]
+    assert sorted(f.split("leg-")[1] for f in written) == ["4", "7", "8"]
+    assert {len(r["path"]) for r in w.collect()} == {8} and w.count() == 12
+
+
 def test_transition_probs_barbell(spark):
     t = walks.transition_probs(internal(spark, BARBELL), 2.0, 0.5).collect()
     got = {(r["prev"], r["cur"], r["next"]): (r["kind"], r["prob"]) for r in t}
