@@ -72,6 +72,12 @@ def test_transition_probs_barbell(spark):
     assert all(math.isclose(v, 1.0) for v in sums.values())
 
 
+def test_transition_probs_deal_no_wedges_by_next(spark):
+    plan = walks.transition_probs(internal(spark, BARBELL), 2.0, 0.5)._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert dealt and not any("next#" in line for line in dealt)
+
+
 @pytest.mark.parametrize("p, q", [(2.0, 0.5), (1.0, 1.0), (1000.0, 1.0), (1e17, 1e17), (1e-17, 1.0), (1.0, 1e-17)])
 def test_step_frequencies_match_probabilities(spark, p, q):
     """Many walkers on every step of a graph with triangles and a tail: next-step counts within 5 standard errors."""
