@@ -25,18 +25,21 @@ EDGE_SCHEMA = (
 )
 REMOVAL_SCHEMA = "removal_id bigint, edge_id bigint, removed_at timestamp, reason string"
 HOUR_MICROS = 3_600_000_000
+#: Bytes of files in a micro-batch, about; a larger file is one batch.
+BATCH_BYTES = 256 * 2**20
 
 
 def file_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet file stream over a folder, or over one file via its folder and a name filter.
 
-    Files are taken one per micro-batch in name order, the order a landing
-    folder receives them.
+    A micro-batch takes waiting files in the order in which they landed, up to
+    about :data:`BATCH_BYTES`.  A backlog of many small files so costs as many
+    rounds as its size asks for, not one round for each file.
     """
     jvm = spark.sparkContext._jvm
     hp = jvm.org.apache.hadoop.fs.Path(path)
     fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
     if fs.isFile(hp):
         return reader.option("pathGlobFilter", hp.getName()).parquet(hp.getParent().toString())
     return reader.parquet(path)

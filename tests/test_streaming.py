@@ -92,6 +92,17 @@ def test_vertex_degrees_stream_counts_once(spark):
     assert {r["id"]: r["degree"] for r in streams.stream_vertex_degrees(spark, e_dir, root=root).collect()} == got
 
 
+def test_backlog_of_small_files_is_one_batch(spark):
+    base = tempfile.mkdtemp(prefix="stream-backlog-")
+    e_dir, root = os.path.join(base, "edges"), os.path.join(base, "state")
+    for i in range(5):
+        land(spark, e_dir, f"part-{i:03d}.parquet", [edge(i, i, i + 1)], SCHEMA)
+    out = streams.stream_vertex_degrees(spark, e_dir, root=root)
+    assert {r["id"]: r["degree"] for r in out.collect()} == {0: 1, 1: 2, 2: 2, 3: 2, 4: 2, 5: 1}
+    (job,) = os.listdir(root)
+    assert [f for f in os.listdir(os.path.join(root, job, "table", "versions")) if "=" in f] == ["version=0"]
+
+
 def test_hourly_counts_stream_late_rows_and_copies(spark):
     base = tempfile.mkdtemp(prefix="stream-hour-")
     e_dir, root = os.path.join(base, "edges"), os.path.join(base, "state")
