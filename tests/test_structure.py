@@ -129,3 +129,16 @@ def test_rmat_graph_vertices_are_edge_endpoints(spark):
     g = rmat_graph(spark, 30, 60, seed=2)
     ends = {x for r in g.edges.collect() for x in (r["src"], r["dst"])}
     assert g.edges.count() == 60 and {r["id"] for r in g.vertices.collect()} == ends
+
+
+def test_vertex_numbers_are_small_and_repeat(spark, monkeypatch):
+    monkeypatch.setattr(structure, "NUMBERED_TOGETHER", 50)
+    pairs = [(hash((i, 1)), hash((i // 2, 1))) for i in range(1000)]
+    edges = spark.createDataFrame([(a, b, 7) for a, b in pairs], "src long, dst long, region long")
+    numbers = structure.number_vertices(edges)
+    of = {r["id"]: r["number"] for r in numbers.collect()}
+    assert of.keys() == {v for p in pairs for v in p} and len(set(of.values())) == len(of)
+    assert 0 <= min(of.values()) and max(of.values()) < 2 * len(of)
+    assert of == {r["id"]: r["number"] for r in structure.number_vertices(edges.repartition(7)).collect()}
+    numbered = {(r["src"], r["dst"], r["region"]) for r in structure.with_numbers(edges, numbers).collect()}
+    assert numbered == {(of[a], of[b], 7) for a, b in pairs}
