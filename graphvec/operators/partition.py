@@ -85,7 +85,8 @@ def grow_partitions(
         r += 1
         if r > max_rounds:
             raise RuntimeError(f"region growth did not converge in {max_rounds} rounds")
-        labelled = spark.read.parquet(root).select("id")
+        # These ids grow to all vertices, and each round reads them: a broadcast would pass them through the driver each time.
+        labelled = spark.read.parquet(root).select("id").hint("merge")
         cand = (
             frontier.select(F.col("id").alias("src"), "region")
             .join(adj, "src")
@@ -102,7 +103,7 @@ def grow_partitions(
         if frontier.limit(1).count() == 0:
             break
     labels = spark.read.parquet(root).select("id", "region", F.col("hops").cast("int").alias("hops"))
-    return vertices.select("id").distinct().join(labels, "id", "left").select("id", "region", "hops")
+    return vertices.select("id").distinct().join(labels.hint("merge"), "id", "left").select("id", "region", "hops")
 
 
 def split_dimensions(n: int, b: int, d: int) -> tuple[int, int]:

@@ -142,3 +142,12 @@ def test_vertex_numbers_are_small_and_repeat(spark, monkeypatch):
     assert of == {r["id"]: r["number"] for r in structure.number_vertices(edges.repartition(7)).collect()}
     numbered = {(r["src"], r["dst"], r["region"]) for r in structure.with_numbers(edges, numbers).collect()}
     assert numbered == {(of[a], of[b], 7) for a, b in pairs}
+
+
+def test_region_labels_are_not_broadcast(spark):
+    e = edges_df(spark, BARBELL)
+    v = graph_from_edges(e).vertices
+    grown = partition.grow_partitions(v, e, spark.createDataFrame([(1,), (6,)], "id long"))
+    plan = grown._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert {r["id"]: r["region"] for r in grown.collect() if r["id"] in (1, 2, 5, 6)} == {1: 1, 2: 1, 5: 6, 6: 6}
