@@ -103,6 +103,21 @@ def test_backlog_of_small_files_is_one_batch(spark):
     assert [f for f in os.listdir(os.path.join(root, job, "table", "versions")) if "=" in f] == ["version=0"]
 
 
+def versions(root):
+    (job,) = os.listdir(root)
+    return [f for f in os.listdir(os.path.join(root, job, "table", "versions")) if "=" in f]
+
+
+def test_backlog_of_edges_and_removals_is_one_batch(spark):
+    base = tempfile.mkdtemp(prefix="stream-backlog-")
+    e_dir, r_dir, root = (os.path.join(base, x) for x in ("edges", "removals", "state"))
+    for i in range(4):
+        land(spark, e_dir, f"part-{i:03d}.parquet", [edge(i, i, i + 1)], SCHEMA)
+        land(spark, r_dir, f"part-{i:03d}.parquet", [(i, 2 * i, T0, "test")], RSCHEMA)
+    out = streams.stream_current_edges(spark, e_dir, r_dir, root=root)
+    assert {r["edge_id"] for r in out.collect()} == {1, 3} and versions(root) == ["version=0"]
+
+
 def test_hourly_counts_stream_late_rows_and_copies(spark):
     base = tempfile.mkdtemp(prefix="stream-hour-")
     e_dir, root = os.path.join(base, "edges"), os.path.join(base, "state")
