@@ -118,6 +118,15 @@ def test_backlog_of_edges_and_removals_is_one_batch(spark):
     assert {r["edge_id"] for r in out.collect()} == {1, 3} and versions(root) == ["version=0"]
 
 
+def test_backlog_of_hourly_counts_is_one_batch(spark):
+    base = tempfile.mkdtemp(prefix="stream-backlog-")
+    e_dir, root = os.path.join(base, "edges"), os.path.join(base, "state")
+    for i in range(5):
+        land(spark, e_dir, f"part-{i:03d}.parquet", [edge(i, i, i + 1, hours=i % 2)], SCHEMA)
+    out = streams.stream_hourly_edge_counts(spark, e_dir, root=root)
+    assert {r["hour"].hour: r["n_edges"] for r in out.collect()} == {0: 3, 1: 2} and versions(root) == ["version=0"]
+
+
 def test_hourly_counts_stream_late_rows_and_copies(spark):
     base = tempfile.mkdtemp(prefix="stream-hour-")
     e_dir, root = os.path.join(base, "edges"), os.path.join(base, "state")
