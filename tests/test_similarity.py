@@ -107,3 +107,10 @@ def test_recall_holds_with_many_hash_bits(spark):
     # 8192 vectors in buckets of 8: 10 hash bits.
     got = {(r["vertex"], r["neighbor"]) for r in similarity.approx_nearest_neighbors(df, k=5, bucket_size=8).collect()}
     assert len(got & exact) >= 0.9 * len(exact), len(got & exact) / len(exact)
+
+
+def test_blocks_grow_with_their_group(spark):
+    df, _ = vectors(spark, 900, regions=(1,))
+    g = df.select(F.lit("a").alias("g"), "vertex", "vector")
+    # 900 vectors make 8 blocks of sqrt(900 * 16) = 120, so each one gets 5 candidates from each of 8 blocks.
+    assert similarity.blocked_candidates(g, 5, block=16).count() == 900 * 5 * 8
