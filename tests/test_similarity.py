@@ -114,3 +114,19 @@ def test_blocks_grow_with_their_group(spark):
     g = df.select(F.lit("a").alias("g"), "vertex", "vector")
     # 900 vectors make 8 blocks of sqrt(900 * 16) = 120, so each one gets 5 candidates from each of 8 blocks.
     assert similarity.blocked_candidates(g, 5, block=16).count() == 900 * 5 * 8
+
+
+def test_next_buckets_return_only_closer_vectors(spark, monkeypatch):
+    df, _ = vectors(spark, 1500, regions=(1,))
+    returned, search = [], similarity.blocked_candidates
+
+    def counted(*args, **more):
+        found = search(*args, **more).localCheckpoint()
+        returned.append(found.count())
+        return found
+
+    monkeypatch.setattr(similarity, "blocked_candidates", counted)
+    similarity.approx_nearest_neighbors(df, 5, bucket_size=100).count()
+    own, across = returned
+    # Each vector searches 8 buckets of its own and 16 next to them.
+    assert own > 1500 * 5 * 7 and across < own / 2
