@@ -53,6 +53,21 @@ def with_level(df: DataFrame, level: int = 1) -> DataFrame:
     return df if "level" in df.columns else df.withColumn("level", F.lit(level))
 
 
+def _numbered(rows: DataFrame, keys: list[str], order: str, total: str) -> DataFrame:
+    """``rows`` with ``idx``, their number from 0 among those with the same ``keys``, of which there are ``total``."""
+    nch = F.greatest(F.lit(1), F.ceil(F.col(total) / F.lit(CHUNK))).cast("long")
+    c = (
+        rows.withColumn("chunk", F.pmod(F.xxhash64(order), nch))
+        # A join leaves the rows of a common key in one partition, which the window below would accept.
+        .repartition(*keys, "chunk")
+    )
+    c = c.withColumn("rn", F.row_number().over(Window.partitionBy(*keys, "chunk").orderBy(order)) - 1)
+    sizes = c.groupBy(*keys, "chunk").agg(F.count("*").alias("size"))
+    before = Window.partitionBy(*keys).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    off = sizes.withColumn("off", F.coalesce(F.sum("size").over(before), F.lit(0))).drop("size")
+    return c.join(off, [*keys, "chunk"]).withColumn("idx", (F.col("off") + F.col("rn")).cast("long")).drop("chunk", "rn", "off")
+
+
 def indexed_adjacency(internal: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Number every vertex's neighbours ``0 .. deg - 1`` without one task per vertex.
 
@@ -66,27 +81,9 @@ def indexed_adjacency(internal: DataFrame) -> tuple[DataFrame, DataFrame]:
     deg = e.groupBy("level", F.col("src").alias("id")).agg(
         F.first("region").alias("region"), F.count("*").alias("deg")
     )
-    nch = F.greatest(F.lit(1), F.ceil(F.col("deg") / F.lit(CHUNK))).cast("long")
-    c = (
-        e.join(deg.select("level", F.col("id").alias("src"), "deg"), ["level", "src"])
-        .withColumn("chunk", F.pmod(F.xxhash64("dst"), nch))
-        # The join leaves a hub's rows in one partition, which the window below would accept.
-        .repartition("level", "src", "chunk")
-    )
-    c = c.withColumn("rn", F.row_number().over(Window.partitionBy("level", "src", "chunk").orderBy("dst")) - 1)
-    sizes = c.groupBy("level", "src", "chunk").agg(F.count("*").alias("size"))
-    off = sizes.withColumn(
-        "off",
-        F.coalesce(
-            F.sum("size").over(
-                Window.partitionBy("level", "src").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).drop("size")
+    c = _numbered(e.join(deg.select("level", F.col("id").alias("src"), "deg"), ["level", "src"]), ["level", "src"], "dst", "deg")
     adj = (
-        c.join(off, ["level", "src", "chunk"])
-        .select("level", "src", (F.col("off") + F.col("rn")).cast("long").alias("idx"), "dst")
+        c.select("level", "src", "idx", "dst")
         .join(deg.select("level", F.col("id").alias("dst"), F.col("deg").alias("deg_dst")), ["level", "dst"], "left")
         .select("level", "src", "idx", "dst", F.coalesce("deg_dst", F.lit(0)).cast("long").alias("deg_dst"))
     )
@@ -341,10 +338,42 @@ def cap_walks_per_partition(walks: DataFrame, n: int, seed: int = 0, region_col:
     return whole.select(*walks.columns).unionByName(split.select(*walks.columns))
 
 
-def cap_walks_per_edge(paths: DataFrame, n: int, seed: int = 0) -> DataFrame:
-    """At most ``n`` in-flight paths per last edge, longer paths first, ties by a seeded draw."""
+def _distinct_places(total: Column, n: int, draw) -> Column:
+    """``n`` different numbers below ``total``, or all if fewer; every such set is equally likely (Floyd's sampling).
+
+    ``draw(j)`` is a uniform draw for the number ``j``.
+    """
+
+    def take(got: Column, j: Column) -> Column:
+        at = F.least(F.floor(draw(j) * (j + 1)).cast("long"), j)
+        return F.array_append(got, F.when(F.array_contains(got, at), j).otherwise(at))
+
+    return F.aggregate(F.sequence(F.greatest(total - n, F.lit(0)), total - 1), F.array().cast("array<long>"), take)
+
+
+def _drawn_extensions(paths: DataFrame, edges: DataFrame, n: int, seed: int) -> DataFrame:
+    """For every edge and path length, ``n`` random paths that end where the edge begins, extended by it."""
+    keys = [*[c for c in ("level",) if c in paths.columns], "_b", "_len"]
+    ends = paths.withColumn("_b", F.element_at("path", -1)).withColumn("_len", F.size("path"))
+    counts = ends.groupBy(*keys).agg(F.count("*").alias("_total"))
+    placed = _numbered(ends.join(counts, keys), keys, "path", "_total").drop("_total")
+    steps = edges.select(*[c for c in keys if c == "level"], F.col("src").alias("_b"), F.col("dst").alias("_c"))
+    places = _distinct_places(F.col("_total"), n, lambda j: uniform(seed, "extend", *keys, "_c", j))
+    drawn = steps.join(counts, [k for k in keys if k != "_len"]).select(*keys, "_c", F.explode(places).alias("idx"))
+    return drawn.join(placed, [*keys, "idx"]).withColumn("path", F.array_append("path", F.col("_c"))).select(*paths.columns)
+
+
+def cap_walks_per_edge(paths: DataFrame, n: int, seed: int = 0, edges: DataFrame | None = None) -> DataFrame:
+    """At most ``n`` in-flight paths per last edge, longer paths first, ties by a seeded draw.
+
+    With distinct ``edges`` ``(src, dst)``, every path extended by any edge from its end is in
+    flight too.  A vertex of many edges has that number squared of such
+    paths, so only the ``n`` that an edge can keep are drawn and built.
+    """
     if n < 1:
         raise ValueError("n must be at least 1")
+    if edges is not None:
+        paths = paths.unionByName(_drawn_extensions(paths, edges, n, seed))
     last = F.element_at("path", -1)
     before = F.element_at("path", -2)
     keys = [c for c in ("level",) if c in paths.columns]

@@ -136,6 +136,29 @@ def test_caps(spark):
     assert walks.cap_walks_per_partition(w, 7, 0).count() == 7
 
 
+def test_extended_paths_are_capped_per_edge(spark):
+    """Every edge keeps three of the paths that reach it, and each of them equally often."""
+    levels = 400
+    e = internal(spark, BARBELL + [(3, k) for k in range(10, 14)]).select("src", "dst")
+    edges = {tuple(r) for r in e.collect()}
+    # Each level draws on its own.
+    e = e.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(levels))))
+    rows = walks.cap_walks_per_edge(e.select("level", F.array("src", "dst").alias("path")), 3, 5, edges=e).collect()
+    kept = {(r["level"], tuple(r["path"])) for r in rows}
+    assert len(kept) == len(rows)
+    reached = {(level, k[-2:]): set() for level, k in kept}
+    for level, k in kept:
+        reached[level, k[-2:]].add(k)
+    assert len(reached) == levels * len(edges)
+    for (_, (b, c)), paths in reached.items():
+        longer = {(a, b, c) for a, x in edges if x == b}
+        assert len(paths & longer) == min(3, len(longer)) and len(paths) == min(3, len(longer) + 1)
+        assert paths <= longer | {(b, c)}
+    times = Counter(k for _, k in kept if k[1:] == (3, 10))
+    # Three of the seven ways to reach vertex 3.
+    assert len(times) == 7 and all(abs(n - levels * 3 / 7) < 5 * math.sqrt(levels * 12 / 49) for n in times.values())
+
+
 def test_branching_walks_have_full_length(spark):
     w = walks.random_walks(internal(spark, BARBELL), walk_length=4, walks_per_vertex=2, seed=1, mode="branching")
     ok = {(a, b) for a, b in BARBELL} | {(b, a) for a, b in BARBELL}
