@@ -159,6 +159,39 @@ def test_extended_paths_are_capped_per_edge(spark):
     assert len(times) == 7 and all(abs(n - levels * 3 / 7) < 5 * math.sqrt(levels * 12 / 49) for n in times.values())
 
 
+def test_a_hub_does_not_multiply_paths(spark):
+    """A hub of 20,000 neighbours has 400 million paths of three vertices through it."""
+    n = 20_000
+    star = spark.range(1, n + 1).select(F.lit(1).alias("level"), F.lit(None).cast("long").alias("region"), F.lit(0).cast("long").alias("src"), F.col("id").alias("dst"))
+    both = star.unionByName(star.select("level", "region", F.col("dst").alias("src"), F.col("src").alias("dst")))
+    e = Scratch(spark, "star").write(both, "edges")
+    kept = walks.cap_walks_per_edge(e.select(F.array("src", "dst").alias("path")), 3, 1, edges=e.select("src", "dst"))
+    # Into a leaf: three of the longer paths.  Back to the hub: the only longer path and the edge itself.
+    assert kept.count() == 3 * n + 2 * n
+    w = walks.random_walks(e, walk_length=4, seed=1, mode="branching", edge_cap=20)
+    assert 0.9 * n < w.where("start > 0").count() < 1.1 * n
+
+
+@pytest.mark.parametrize("p, q", [(1.0, 1.0), (2.0, 0.5), (0.01, 1.0)])
+def test_forks_match_probabilities(spark, p, q):
+    """Over many seeds, each next vertex follows a step as often as its probability says."""
+    e = internal(spark, BARBELL + [(6, 7), (7, 8), (1, 6)])
+    seeds = 400
+    adj, deg = walks.indexed_adjacency(e)
+    at = adj.select("level", F.array("src", "dst").alias("path"), F.col("src").alias("prev"), F.col("dst").alias("cur"), F.col("deg_dst").alias("deg"))
+    at = at.join(walks.shared_places(adj), ["level", "prev", "cur"])
+    # Longer paths to the same step draw other coins.
+    at = at.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(seeds)))).withColumn("path", F.concat(F.array(F.col("k").cast("long")), "path"))
+    forks = walks._take(at.select("level", "prev", "cur", "k", F.explode(walks._forks(p, q, 3)).alias("idx")), adj)
+    rows = forks.groupBy("prev", "cur", "next").agg(F.count("*").alias("n"), F.countDistinct("k").alias("paths")).collect()
+    assert all(r["n"] == r["paths"] for r in rows)
+    counts = {(r["prev"], r["cur"], r["next"]): r["n"] for r in rows}
+    probs = {(r["prev"], r["cur"], r["next"]): r["prob"] for r in walks.transition_probs(e, p, q).collect()}
+    assert counts.keys() <= probs.keys()
+    for step, prob in probs.items():
+        assert abs(counts.get(step, 0) - seeds * prob) <= 5 * math.sqrt(seeds * prob * (1 - prob)) + 1e-6
+
+
 def test_branching_walks_have_full_length(spark):
     w = walks.random_walks(internal(spark, BARBELL), walk_length=4, walks_per_vertex=2, seed=1, mode="branching")
     ok = {(a, b) for a, b in BARBELL} | {(b, a) for a, b in BARBELL}
