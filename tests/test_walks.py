@@ -254,6 +254,14 @@ def test_walks_on_co_partitioned_adjacency(spark, monkeypatch):
     assert small == big
 
 
+def test_written_degrees_count_the_written_edges(spark):
+    e = internal(spark, BARBELL + [(1, 2)], region=7).unionByName(internal(spark, [(8, 9)], directed=True))
+    adj, deg = walks.written_adjacency(e, Scratch(spark, "written"))
+    found = {r["id"]: (r["region"], r["deg"]) for r in deg.collect()}
+    assert found == {1: (7, 2), 2: (7, 2), 3: (7, 3), 4: (7, 3), 5: (7, 2), 6: (7, 2), 8: (None, 1)}
+    assert adj.count() == 15 and {r["deg_dst"] for r in adj.where("dst = 9").collect()} == {0}
+
+
 def test_hub_neighbours_are_dealt_by_chunk_before_numbering(spark):
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
