@@ -59,6 +59,20 @@ def test_walkers_are_written_every_few_hops(spark):
     assert {len(r["path"]) for r in w.collect()} == {8} and w.count() == 12
 
 
+def test_written_rounds_leave_no_shuffle_files(spark):
+    from graphvec.session import SHUFFLE_CLEANUP
+
+    manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles():
+        return {b.name() for b in (lambda all_: [all_.apply(i) for i in range(all_.size())])(manager.getAllBlocks()) if b.name().startswith("shuffle_")}
+
+    before, setting = shuffles(), spark.conf.get(SHUFFLE_CLEANUP, None)
+    written = Scratch(spark, "round").write(spark.range(1000).repartition(4, "id"), "ids")
+    assert not shuffles() - before and written.count() == 1000
+    assert spark.conf.get(SHUFFLE_CLEANUP, None) == setting
+
+
 def test_transition_probs_barbell(spark):
     t = walks.transition_probs(internal(spark, BARBELL), 2.0, 0.5).collect()
     got = {(r["prev"], r["cur"], r["next"]): (r["kind"], r["prob"]) for r in t}
